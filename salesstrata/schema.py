@@ -41,6 +41,17 @@ BRONZE_SCHEMA = StructType(
     ]
 )
 
+# A parsed-records table: the eleven fields as text, an optional extra
+# column, and the file and line each record came from.
+RECORDS_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in RECORD_FIELDS]
+    + [
+        StructField("promo_code", StringType()),
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+    ]
+)
+
 UNIT_PRICE_TYPE = DecimalType(10, 2)
 DISCOUNT_TYPE = DecimalType(5, 2)
 GROSS_TYPE = DecimalType(21, 2)

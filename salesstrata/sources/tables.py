@@ -115,6 +115,51 @@ def replace_table(
     return version_q
 
 
+SEGMENTS_PROP = "salesstrata.segments"
+
+
+def append_segment(
+    spark: SparkSession,
+    df: DataFrame,
+    ns: Namespace,
+    name: str,
+    segment_key: str,
+    comment: str | None = None,
+    column_comments: Mapping[str, str] | None = None,
+) -> bool:
+    """Append rows to table `name` as a new segment, at most once per `segment_key`.
+
+    The rows are written to their own table; the layer view is then
+    repointed at the union of all segments. Readers see either the old or
+    the new union, never a partial segment, and appending a key that is
+    already present changes nothing. Returns False when the key was present.
+    A table first written by `replace_table` becomes the first segment.
+    """
+    qualified = ns.table(spark, name)
+    props = table_properties(spark, qualified)
+    segments = [s for s in props.get(SEGMENTS_PROP, "").split(",") if s]
+    if not segments and "salesstrata.version" in props:
+        segments = ["base=" + props["salesstrata.version"]]
+    if any(s.split("=", 1)[0] == segment_key for s in segments):
+        return False
+    comments = dict(column_comments or {})
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    table = f"{name}__s{stamp}_{uuid.uuid4().hex[:8]}"
+    with_comments(df, comments).write.format("parquet").mode("errorifexists").saveAsTable(ns.table(spark, table))
+    segments.append(f"{segment_key}={table}")
+    cols = ", ".join(f"{_q(c)} COMMENT {_lit(comments[c])}" if c in comments else _q(c) for c in df.columns)
+    body = " UNION ALL ".join(
+        f"SELECT {', '.join(_q(c) for c in df.columns)} FROM {ns.table(spark, s.split('=', 1)[1])}" for s in segments
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified} ({cols})"
+        + (f" COMMENT {_lit(comment)}" if comment else "")
+        + f" TBLPROPERTIES ({_lit(SEGMENTS_PROP)} = {_lit(','.join(segments))})"
+        + f" AS {body}"
+    )
+    return True
+
+
 def read_table(spark: SparkSession, ns: Namespace, name: str) -> DataFrame:
     """The current version of a layer table."""
     return spark.table(ns.table(spark, name))
