@@ -25,7 +25,8 @@ from salesstrata.operators.sequence import consecutive_pairs
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+    micros = F.unix_micros(c).cast("decimal(20,0)")
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000).cast("decimal(20,0)")).cast("int"))
 
 
 # Raw column -> its silver cast, for the cast-failure audit.
