@@ -5,12 +5,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesstrata import schema as S
+from salesstrata.operators.audit import merge_latest
 from salesstrata.operators.incremental import backfill_range, refresh_touched_groups
 from salesstrata.operators.layers import silver
 from salesstrata.plans.pipeline import Comments
-from salesstrata.sources.tables import Namespace, append_segment, read_table, replace_table
+from salesstrata.sources.tables import (
+    Namespace,
+    append_segment,
+    read_table,
+    replace_table,
+    table_exists,
+)
+
+LATEST_TABLE = "silver_latest_by_order"
+NULL_ORDER_ID_TABLE = "silver_null_order_id"
 
 
 def merge_new_records(
@@ -53,3 +64,26 @@ def backfill_gold(
         comments.tables.get(S.GOLD_TABLE), comments.columns.get(S.GOLD_TABLE, {}),
     )
     return read_table(spark, ns, S.GOLD_TABLE)
+
+
+def merge_latest_delivery(
+    spark: SparkSession, ns: Namespace, delivered_silver: DataFrame, delivery_key: str
+) -> DataFrame:
+    """Upsert one delivery's silver rows into the latest-record-per-order table.
+
+    `delivered_silver` holds silver rows with `_delivered_at`, `source_file`
+    and `line_no`. Rows without an order id are appended (once per
+    delivery) to a separate table instead of taking part in the merge. The
+    winner per order id is chosen by delivery key alone, so merging a
+    delivery twice, or deliveries in any order, gives the same table.
+    """
+    append_segment(
+        spark, delivered_silver.where(F.col("order_id").isNull()), ns, NULL_ORDER_ID_TABLE, delivery_key
+    )
+    incoming = delivered_silver.where(F.col("order_id").isNotNull())
+    if table_exists(spark, ns.table(spark, LATEST_TABLE)):
+        merged = merge_latest(read_table(spark, ns, LATEST_TABLE), incoming)
+    else:
+        merged = merge_latest(incoming.limit(0), incoming)
+    replace_table(spark, merged, ns, LATEST_TABLE)
+    return read_table(spark, ns, LATEST_TABLE)

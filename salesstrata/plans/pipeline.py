@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
+from salesstrata.operators.audit import invalid_rows
 from salesstrata.operators.gate import GateFailure, check_layers, enforce
 from salesstrata.operators.layers import gold, silver
 from salesstrata.sources.csv_files import bronze_from_csv, list_csv_files
 from salesstrata.sources.records import load_time
 from salesstrata.sources.tables import Namespace, describe, read_table, replace_table, table_properties
 
+QUARANTINE_TABLE = S.SILVER_TABLE + "_quarantine"
 INPUT_PROP = "salesstrata.input"
 SOURCE_PROP = "salesstrata.source"
 VERSION_PROP = "salesstrata.version"
@@ -95,6 +97,9 @@ def refresh_environment(
 ) -> DataFrame:
     """Refresh bronze, silver and gold of one namespace from a landing folder, then gate.
 
+    Beside silver, `silver_sales_transactions_quarantine` lists every silver
+    row failing a gate or range check, one flag per check; silver keeps them.
+
     resume=True keeps every layer already finished for the current input.
     With fail=True a failed check raises GateFailure (carrying the report)
     after all three tables are written; otherwise the report is returned.
@@ -120,6 +125,11 @@ def refresh_environment(
     else:
         silver_version = props[VERSION_PROP]
 
+    props = table_properties(spark, ns.table(spark, QUARANTINE_TABLE))
+    if rebuild or props.get(SOURCE_PROP) != silver_version:
+        flagged = invalid_rows(read_table(spark, ns, S.SILVER_TABLE), keys=(S.SOURCE_PATH,))
+        _write(spark, flagged, ns, QUARANTINE_TABLE, comments, {SOURCE_PROP: silver_version})
+
     props = table_properties(spark, ns.table(spark, S.GOLD_TABLE))
     if rebuild or props.get(SOURCE_PROP) != silver_version:
         gold_df = gold(read_table(spark, ns, S.SILVER_TABLE))

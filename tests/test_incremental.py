@@ -75,3 +75,18 @@ def test_latest_merge_is_order_independent(spark, small_dir):
     assert normalized(stored.select(*cols).collect()) == normalized(one_shot.select(*cols).collect())
     ids = delivered.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
     assert one_shot.count() == ids
+
+
+def test_latest_table_merged_per_delivery(spark, small_dir, tmp_path):
+    ns = Namespace("inc", "l" + uuid.uuid4().hex[:8])
+    ns.create(spark, str(tmp_path / "wh"))
+    delivered = batch._silver_delivered(spark, small_dir)
+    files = sorted(r[0] for r in delivered.select("source_file").distinct().collect())
+    for name in reversed(files):
+        I.merge_latest_delivery(spark, ns, delivered.where(F.col("source_file") == name), name)
+    stored = I.merge_latest_delivery(spark, ns, delivered.where(F.col("source_file") == files[0]), files[0])
+    one_shot = audit.latest_by_order(delivered)
+    cols = [c for c in one_shot.columns if c != "_ingested_at"]
+    assert normalized(stored.select(*cols).collect()) == normalized(one_shot.select(*cols).collect())
+    nulls = read_layer(spark, ns, I.NULL_ORDER_ID_TABLE)
+    assert nulls.count() == delivered.where(F.col("order_id").isNull()).count()

@@ -94,3 +94,14 @@ def test_all_environments_are_isolated(spark, tmp_path):
     assert all(passed[("prd", i)] for i in range(1, 6))
     assert read_table(spark, Namespace("iso_prd", "s1"), S.GOLD_TABLE).count() == 4
     assert read_table(spark, Namespace("iso_dev", "s1"), S.BRONZE_TABLE).where(F.col("order_id") == "A4").count() == 1
+
+
+def test_quarantine_beside_silver(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    golden.write_csv(landing, lines=golden.LINES + ["broken,line"])
+    ns = Namespace("pipe", "q" + uuid.uuid4().hex[:8])
+    P.refresh_environment(spark, landing, ns, COMMENTS, str(tmp_path / "wh"), fail=False)
+    q = {(r["order_id"], r["null_order_id"], r["invalid_quantity"], r["negative_net_amount"])
+         for r in read_table(spark, ns, P.QUARANTINE_TABLE).collect()}
+    assert q == {("A9", False, True, True), (None, True, False, False)}
+    assert read_table(spark, ns, S.SILVER_TABLE).count() == 10
