@@ -308,3 +308,26 @@ def top_customers(silver_df: DataFrame, k: int = 20) -> DataFrame:
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "customer_id", "net_revenue", "transactions"
     )
+
+
+def invalid_rows_per_file(silver_keyed: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: its records, the rows failing each check, and rows failing any.
+
+    Flags are summed per file first (partial aggregation), so only one row
+    per file meets the file table; files without records show zeros.
+    """
+    flags = invalid_flags()
+    any_flag = None
+    for c in flags.values():
+        any_flag = c if any_flag is None else any_flag | c
+    per_file = silver_keyed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("record_count"),
+        *[F.sum(c.cast("int")).alias(n) for n, c in flags.items()],
+        F.sum(any_flag.cast("int")).alias("flagged_rows"),
+    )
+    f = files.select("file_name", "environment")
+    j = f.join(per_file, f["file_name"] == per_file["source_file"], "left")
+    measures = ["record_count", *flags, "flagged_rows"]
+    return j.select(
+        "file_name", "environment", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
+    )

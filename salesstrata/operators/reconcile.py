@@ -99,3 +99,14 @@ def per_grain_reconciliation(silver_df: DataFrame, gold_df: DataFrame) -> DataFr
         F.coalesce(F.col("gold_transactions"), F.lit(0)).cast("bigint").alias("gold_transactions"),
         (silver_net - gold_net).cast(MONEY).alias("net_diff"),
     )
+
+
+def revenue_by_payment_method(silver_df: DataFrame) -> DataFrame:
+    """Completed sales per payment method (gold has no such column), highest net revenue first."""
+    rolled = by_status(silver_df).groupBy("payment_method").agg(
+        F.sum("net_amount").cast(MONEY).alias("net_revenue"),
+        F.sum("gross_amount").cast(MONEY).alias("gross_revenue"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("quantity").alias("units_sold"),
+    )
+    return order_by_measure(rolled, "net_revenue")

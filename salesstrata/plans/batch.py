@@ -280,3 +280,14 @@ def transaction_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return audit.top_customers(_silver(spark, tables_dir), k)
+
+
+def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed net and gross revenue, transactions and units per payment method."""
+    return reconcile.revenue_by_payment_method(_silver(spark, tables_dir))
+
+
+def invalid_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each gate or range check, per delivered file."""
+    keyed = layers.silver(_bronze(spark, tables_dir, keep=("source_file",)), keep=("source_file",))
+    return audit.invalid_rows_per_file(keyed, R.read_table(spark, tables_dir, R.FILES))

@@ -392,3 +392,35 @@ FROM (
 QUALIFY rank <= 20
 ORDER BY rank
 """
+
+REVENUE_BY_PAYMENT_METHOD_SQL = f"""
+SELECT payment_method, CAST(sum(net_amount) AS DECIMAL(38,2)) AS net_revenue,
+  CAST(sum(gross_amount) AS DECIMAL(38,2)) AS gross_revenue,
+  CAST(count(*) AS BIGINT) AS transactions, CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM ({PRICED_SILVER_SQL}) WHERE order_status = 'COMPLETED'
+GROUP BY payment_method ORDER BY net_revenue DESC NULLS LAST
+"""
+
+INVALID_ROWS_PER_FILE_SQL = f"""
+WITH r AS (
+  SELECT source_file,
+    CAST(count(*) AS BIGINT) AS record_count,
+    CAST(sum(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_order_id,
+    CAST(sum(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_order_date,
+    CAST(sum(CASE WHEN net_amount IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_net_amount,
+    CAST(sum(CASE WHEN quantity <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS invalid_quantity,
+    CAST(sum(CASE WHEN unit_price <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS invalid_unit_price,
+    CAST(sum(CASE WHEN discount_pct < 0 OR discount_pct > 100 THEN 1 ELSE 0 END) AS BIGINT) AS invalid_discount,
+    CAST(sum(CASE WHEN net_amount < 0 THEN 1 ELSE 0 END) AS BIGINT) AS negative_net_amount,
+    CAST(sum(CASE WHEN order_id IS NULL OR order_date IS NULL OR net_amount IS NULL OR quantity <= 0
+      OR unit_price <= 0 OR discount_pct < 0 OR discount_pct > 100 OR net_amount < 0 THEN 1 ELSE 0 END) AS BIGINT)
+      AS flagged_rows
+  FROM ({PRICED_SILVER_SQL}) GROUP BY source_file)
+SELECT f.file_name, f.environment,
+  coalesce(r.record_count, 0) AS record_count, coalesce(r.null_order_id, 0) AS null_order_id,
+  coalesce(r.null_order_date, 0) AS null_order_date, coalesce(r.null_net_amount, 0) AS null_net_amount,
+  coalesce(r.invalid_quantity, 0) AS invalid_quantity, coalesce(r.invalid_unit_price, 0) AS invalid_unit_price,
+  coalesce(r.invalid_discount, 0) AS invalid_discount, coalesce(r.negative_net_amount, 0) AS negative_net_amount,
+  coalesce(r.flagged_rows, 0) AS flagged_rows
+FROM delivered_files f LEFT JOIN r ON r.source_file = f.file_name
+"""

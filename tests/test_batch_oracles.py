@@ -42,6 +42,8 @@ CASES = {
     "silver_latest_by_order": (batch.silver_latest_by_order, Q.SILVER_LATEST_BY_ORDER_SQL),
     "gold_from_latest_orders": (batch.gold_from_latest_orders, Q.GOLD_FROM_LATEST_ORDERS_SQL),
     "top_customers_by_revenue": (batch.top_customers_by_revenue, Q.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    "revenue_by_payment_method": (batch.revenue_by_payment_method, Q.REVENUE_BY_PAYMENT_METHOD_SQL),
+    "invalid_rows_per_file": (batch.invalid_rows_per_file, Q.INVALID_ROWS_PER_FILE_SQL),
 }
 
 # Columns whose value is the load time of the run, not a function of the input.
@@ -58,7 +60,8 @@ def test_matches_reference_sql(spark, tables_dir, name):
     "name",
     ["gold_summary", "silver_transform", "duplicate_order_ids", "exact_duplicate_records",
      "status_transitions", "silver_latest_by_order", "per_grain_reconciliation", "cast_failures",
-     "domain_violations", "rows_per_source_file", "delivery_lateness", "invalid_rows"],
+     "domain_violations", "rows_per_source_file", "delivery_lateness", "invalid_rows",
+     "invalid_rows_per_file", "revenue_by_payment_method"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
@@ -73,6 +76,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
         ("excluded_statuses", "excluded_count"),
         ("revenue_by_region", "net_revenue"),
         ("revenue_by_category", "net_revenue"),
+        ("revenue_by_payment_method", "net_revenue"),
     ],
 )
 def test_largest_first(spark, tables_dir, name, measure):
