@@ -50,20 +50,29 @@ class Comments:
 
 
 def input_fingerprint(spark: SparkSession, landing: str) -> str:
-    """Digest of the landed files' paths, sizes and modification times (a listing, no content)."""
-    listing = list_csv_files(spark, landing).select("path", "length", "modificationTime").collect()
-    h = hashlib.sha256()
-    for r in sorted(listing, key=lambda r: r["path"]):
-        h.update(f"{r['path']}\t{r['length']}\t{r['modificationTime']}\n".encode())
-    return h.hexdigest()
+    """Digest of the landed files' paths, sizes and modification times.
+
+    Computed as one distributed aggregate over the file listing (no content
+    is read and only one row reaches the driver): the file count, the sum of
+    per-file 64-bit hashes and the newest modification time. Adding,
+    removing, replacing or touching any file changes it.
+    """
+    listing = list_csv_files(spark, landing)
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        F.max("modificationTime").alias("m"),
+    ).collect()[0]
+    return hashlib.sha256(f"{row['n']}|{row['h']}|{row['m']}".encode()).hexdigest()
 
 
-def _write(spark, df, ns, name, comments: Comments, props) -> str:
+def _write(spark, df, ns, name, comments: Comments, props, partition_by=None) -> str:
     replace_table(
         spark, df, ns, name,
         comment=comments.tables.get(name),
         column_comments=comments.columns.get(name, {}),
         properties=props,
+        partition_by=partition_by,
     )
     return table_properties(spark, ns.table(spark, name))[VERSION_PROP]
 
@@ -94,6 +103,7 @@ def refresh_environment(
     location: str | None = None,
     resume: bool = False,
     fail: bool = True,
+    silver_partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Refresh bronze, silver and gold of one namespace from a landing folder, then gate.
 
@@ -101,6 +111,8 @@ def refresh_environment(
     row failing a gate or range check, one flag per check; silver keeps them.
 
     resume=True keeps every layer already finished for the current input.
+    `silver_partition_by` (for example ["order_date"] on large tables) lays
+    silver out so that date-range work on it reads only the range's files.
     With fail=True a failed check raises GateFailure (carrying the report)
     after all three tables are written; otherwise the report is returned.
     """
@@ -120,7 +132,9 @@ def refresh_environment(
     props = table_properties(spark, ns.table(spark, S.SILVER_TABLE))
     if rebuild or props.get(SOURCE_PROP) != bronze_version:
         silver_df = silver(read_table(spark, ns, S.BRONZE_TABLE))
-        silver_version = _write(spark, silver_df, ns, S.SILVER_TABLE, comments, {SOURCE_PROP: bronze_version})
+        silver_version = _write(
+            spark, silver_df, ns, S.SILVER_TABLE, comments, {SOURCE_PROP: bronze_version}, silver_partition_by
+        )
         rebuild = True
     else:
         silver_version = props[VERSION_PROP]

@@ -110,7 +110,7 @@ def replace_table(
         f"CREATE OR REPLACE VIEW {ns.table(spark, name)} ({cols})"
         + (f" COMMENT {_lit(comment)}" if comment else "")
         + " TBLPROPERTIES (" + ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in props.items()) + ")"
-        + f" AS SELECT * FROM {version_q}"
+        + f" AS SELECT {', '.join(_q(c) for c in df.columns)} FROM {version_q}"
     )
     return version_q
 

@@ -105,3 +105,32 @@ def test_quarantine_beside_silver(spark, tmp_path):
          for r in read_table(spark, ns, P.QUARANTINE_TABLE).collect()}
     assert q == {("A9", False, True, True), (None, True, False, False)}
     assert read_table(spark, ns, S.SILVER_TABLE).count() == 10
+
+
+def test_backfill_on_date_partitioned_silver_prunes(spark, tmp_path):
+    import contextlib
+    import io
+
+    from salesstrata.plans import incremental as I
+
+    landing = str(tmp_path / "landing")
+    golden.write_csv(landing)
+    ns = Namespace("pipe", "p" + uuid.uuid4().hex[:8])
+    P.refresh_environment(spark, landing, ns, COMMENTS, str(tmp_path / "wh"), silver_partition_by=["order_date"])
+    silver_tbl = read_table(spark, ns, S.SILVER_TABLE)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        silver_tbl.where(F.col("order_date").between("2024-01-06", "2024-01-06")).explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(order_date" in out.getvalue()
+    before = {tuple(r[:3]): r for r in read_table(spark, ns, S.GOLD_TABLE).collect()}
+    after = {tuple(r[:3]): r for r in I.backfill_gold(spark, ns, "2024-01-05", "2024-01-05").collect()}
+    assert after == before
+
+
+def test_fingerprint_changes_with_files(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    golden.write_csv(landing, "a.csv")
+    first = P.input_fingerprint(spark, landing)
+    assert P.input_fingerprint(spark, landing) == first
+    golden.write_csv(landing, "b.csv")
+    assert P.input_fingerprint(spark, landing) != first
