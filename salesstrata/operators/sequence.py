@@ -30,35 +30,41 @@ _OUT = StructType(
 )
 
 
-def _pairs_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Aggregate adjacent same-key pairs of one sorted partition, batch by batch."""
-    counts: dict[tuple, int] = {}
-    pid = first = last = None
-    for b in batches:
-        if b.empty:
-            continue
-        keys = b["group_key"].to_numpy(dtype=object)
-        vals = b["value"].to_numpy(dtype=object)
+def _pair_counter():
+    """Build the per-partition function inside a factory so it is shipped to
+    Python workers by value: workers need only numpy and pandas, not this package."""
+
+    def _pairs_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Aggregate adjacent same-key pairs of one sorted partition, batch by batch."""
+        counts: dict[tuple, int] = {}
+        pid = first = last = None
+        for b in batches:
+            if b.empty:
+                continue
+            keys = b["group_key"].to_numpy(dtype=object)
+            vals = b["value"].to_numpy(dtype=object)
+            if pid is None:
+                pid = int(b["pid"].iloc[0])
+                first = (keys[0], vals[0])
+            if last is not None:
+                keys = np.concatenate([np.array([last[0]], dtype=object), keys])
+                vals = np.concatenate([np.array([last[1]], dtype=object), vals])
+            same = keys[1:] == keys[:-1]
+            if same.any():
+                pairs = pd.DataFrame({"f": vals[:-1][same], "t": vals[1:][same]})
+                for (f, t), n in pairs.groupby(["f", "t"], dropna=False).size().items():
+                    f = None if pd.isna(f) else f
+                    t = None if pd.isna(t) else t
+                    counts[(f, t)] = counts.get((f, t), 0) + int(n)
+            last = (keys[-1], vals[-1])
         if pid is None:
-            pid = int(b["pid"].iloc[0])
-            first = (keys[0], vals[0])
-        if last is not None:
-            keys = np.concatenate([np.array([last[0]], dtype=object), keys])
-            vals = np.concatenate([np.array([last[1]], dtype=object), vals])
-        same = keys[1:] == keys[:-1]
-        if same.any():
-            pairs = pd.DataFrame({"f": vals[:-1][same], "t": vals[1:][same]})
-            for (f, t), n in pairs.groupby(["f", "t"], dropna=False).size().items():
-                f = None if pd.isna(f) else f
-                t = None if pd.isna(t) else t
-                counts[(f, t)] = counts.get((f, t), 0) + int(n)
-        last = (keys[-1], vals[-1])
-    if pid is None:
-        return
-    rows = [("pair", pid, None, f, t, n) for (f, t), n in counts.items()]
-    rows.append(("first", pid, first[0], first[1], None, 0))
-    rows.append(("last", pid, last[0], last[1], None, 0))
-    yield pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])
+            return
+        rows = [("pair", pid, None, f, t, n) for (f, t), n in counts.items()]
+        rows.append(("first", pid, first[0], first[1], None, 0))
+        rows.append(("last", pid, last[0], last[1], None, 0))
+        yield pd.DataFrame(rows, columns=[f.name for f in _OUT.fields])
+
+    return _pairs_in_partition
 
 
 def consecutive_pairs(
@@ -88,7 +94,7 @@ def consecutive_pairs(
     ranged = ranged.sortWithinPartitions(*sort_cols).select(
         F.spark_partition_id().cast("long").alias("pid"), "group_key", "value"
     )
-    parts = ranged.mapInPandas(_pairs_in_partition, _OUT)
+    parts = ranged.mapInPandas(_pair_counter(), _OUT)
     # The per-partition output is tiny: aggregated pairs plus two boundary rows
     # per partition. One window pass over it pairs each partition's last row
     # with the next non-empty partition's first row.

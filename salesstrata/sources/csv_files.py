@@ -41,25 +41,31 @@ def header_names(header_line: str) -> list[str]:
     return [n.strip(" ") for n in header_line.split(",")]
 
 
-def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the first line of each listed file (a few KB per file, not the file)."""
-    from pyarrow import fs as pafs
-
-    for b in batches:
-        out = []
-        for path in b["path"]:
-            uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(inner) as stream:
-                head = b""
-                while b"\n" not in head:
-                    chunk = stream.read(65536)
-                    if not chunk:
-                        break
-                    head += chunk
-            line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
-            out.append(line)
-        yield pd.DataFrame({"path": b["path"], "header_line": out})
+def _first_line_reader():
+    """Build the per-batch reader inside a factory so Python workers receive it by
+    value and need only pandas and pyarrow, not this package."""
+
+    def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Read the first line of each listed file (a few KB per file, not the file)."""
+        from pyarrow import fs as pafs
+
+        for b in batches:
+            out = []
+            for path in b["path"]:
+                uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_stream(inner) as stream:
+                    head = b""
+                    while b"\n" not in head:
+                        chunk = stream.read(65536)
+                        if not chunk:
+                            break
+                        head += chunk
+                line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
+                out.append(line)
+            yield pd.DataFrame({"path": b["path"], "header_line": out})
+
+    return _first_lines
 
 
 def list_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -84,7 +90,7 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
     if method == "peek":
         listing = list_csv_files(spark, paths).select("path")
         return listing.mapInPandas(
-            _first_lines, StructType([StructField("path", StringType()), StructField("header_line", StringType())])
+            _first_line_reader(), StructType([StructField("path", StringType()), StructField("header_line", StringType())])
         )
     if method == "scan":
         lines = (

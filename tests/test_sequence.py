@@ -43,3 +43,15 @@ def test_single_rows_and_empty_partitions(spark):
     rows = [("a", 1, "X"), ("b", 1, "Y"), ("b", 2, "Y"), ("c", 5, None), ("c", 9, "Z")]
     assert run(spark, rows, parts=8) == brute(rows)
     assert sum(brute(rows).values()) == len(rows) - 3
+
+
+def test_worker_functions_do_not_need_this_package():
+    # Python workers may not have the package installed; what they run must
+    # travel by value and import only numpy, pandas and pyarrow.
+    from pyspark import cloudpickle
+
+    from salesstrata.operators.sequence import _pair_counter
+    from salesstrata.sources.csv_files import _first_line_reader
+
+    for fn in (_pair_counter(), _first_line_reader()):
+        assert b"salesstrata" not in cloudpickle.dumps(fn)
