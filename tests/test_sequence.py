@@ -45,13 +45,31 @@ def test_single_rows_and_empty_partitions(spark):
     assert sum(brute(rows).values()) == len(rows) - 3
 
 
-def test_worker_functions_do_not_need_this_package():
+def test_worker_functions_do_not_need_this_package(tmp_path):
     # Python workers may not have the package installed; what they run must
-    # travel by value and import only numpy, pandas and pyarrow.
+    # travel by value and load in an interpreter that cannot import it.
+    import os
+    import subprocess
+    import sys
+
+    import pandas as pd
     from pyspark import cloudpickle
 
     from salesstrata.operators.sequence import _pair_counter
     from salesstrata.sources.csv_files import _first_line_reader
 
-    for fn in (_pair_counter(), _first_line_reader()):
-        assert b"salesstrata" not in cloudpickle.dumps(fn)
+    for i, fn in enumerate((_pair_counter(), _first_line_reader())):
+        (tmp_path / f"f{i}.pkl").write_bytes(cloudpickle.dumps(fn))
+    batch = pd.DataFrame({"pid": [0, 0], "group_key": ["a", "a"], "value": ["X", "Y"]})
+    batch.to_pickle(tmp_path / "batch.pkl")
+    script = (
+        "import pickle, pandas as pd\n"
+        "import importlib.util\n"
+        "assert importlib.util.find_spec('salesstrata') is None\n"
+        "f0 = pickle.load(open('f0.pkl', 'rb')); pickle.load(open('f1.pkl', 'rb'))\n"
+        "out = list(f0(iter([pd.read_pickle('batch.pkl')])))\n"
+        "assert out[0].query(\"kind == 'pair'\")['n'].tolist() == [1]\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
