@@ -67,3 +67,57 @@ def backfill_range(
     rebuilt = gold(silver_all.where(in_range))
     kept = stored_gold.where(~F.coalesce(in_range, F.lit(False)))
     return kept.unionByName(rebuilt.select(*stored_gold.columns))
+
+
+def gold_state(silver_rows: DataFrame) -> DataFrame:
+    """Additive statistics of completed silver rows per grain (one partial aggregation)."""
+    return (
+        by_status(silver_rows)
+        .groupBy(*S.GRAIN)
+        .agg(
+            F.count(F.lit(1)).alias("total_transactions"),
+            F.sum("quantity").alias("total_units_sold"),
+            F.sum("gross_amount").alias("total_gross_revenue"),
+            F.sum("net_amount").alias("total_net_revenue"),
+            F.count("net_amount").alias("net_count"),
+        )
+        .select(*[F.col(f.name).cast(f.dataType) for f in S.GOLD_STATE_SCHEMA.fields])
+    )
+
+
+def merge_state(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add the statistics of new rows to a stored state (NULL sums stay NULL only if both are)."""
+    a = state.select(*[F.col(c).alias(f"a_{c}") for c in state.columns])
+    b = delta.select(*[F.col(c).alias(f"b_{c}") for c in delta.columns])
+    cond = None
+    for k in S.GRAIN:
+        c = a[f"a_{k}"].eqNullSafe(b[f"b_{k}"])
+        cond = c if cond is None else cond & c
+    j = a.join(b, cond, "full_outer")
+    matched = F.col("b_total_transactions").isNotNull()
+
+    def add(c: str) -> Column:
+        x, y = F.col(f"a_{c}"), F.col(f"b_{c}")
+        return F.coalesce(x + y, x, y)
+
+    out = [F.when(matched, F.col(f"b_{k}")).otherwise(F.col(f"a_{k}")).alias(k) for k in S.GRAIN]
+    out += [add(f.name).cast(f.dataType).alias(f.name) for f in S.GOLD_STATE_SCHEMA.fields[3:]]
+    return j.select(*out)
+
+
+def gold_from_state(state: DataFrame) -> DataFrame:
+    """Gold rows from per-grain statistics.
+
+    The mean is the net sum divided by the count of non-NULL net amounts,
+    rounded half up to 6 places and then to cents: the same arithmetic as
+    round(avg(net_amount), 2) over the rows themselves.
+    """
+    mean = (F.col("total_net_revenue") / F.col("net_count").cast("decimal(20,0)")).cast("decimal(31,6)")
+    return state.select(
+        *S.GRAIN,
+        "total_transactions",
+        "total_units_sold",
+        "total_gross_revenue",
+        "total_net_revenue",
+        F.when(F.col("net_count") > 0, F.round(mean, 2)).cast("decimal(28,2)").alias("avg_transaction_value"),
+    )

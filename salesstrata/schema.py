@@ -94,6 +94,22 @@ GOLD_SCHEMA = StructType(
 )
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]
 
+# Additive per-grain statistics from which every gold measure follows; two
+# states of disjoint rows merge by adding, so gold can be kept current from
+# new rows alone.
+GOLD_STATE_SCHEMA = StructType(
+    [
+        StructField("order_date", DateType()),
+        StructField("region", StringType()),
+        StructField("category", StringType()),
+        StructField("total_transactions", LongType()),
+        StructField("total_units_sold", LongType()),
+        StructField("total_gross_revenue", DecimalType(31, 2)),
+        StructField("total_net_revenue", DecimalType(37, 2)),
+        StructField("net_count", LongType()),
+    ]
+)
+
 # Layer table names, as written in every environment's namespace.
 BRONZE_TABLE = "bronze_sales_transactions"
 SILVER_TABLE = "silver_sales_transactions"

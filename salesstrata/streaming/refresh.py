@@ -1,12 +1,13 @@
 """Keep bronze, silver and gold of one landing folder current as files land.
 
 Each micro-batch loads its new files into a bronze batch folder, types that
-folder into a silver batch folder, and updates gold by recomputing the grains
-its completed rows touch over all silver batches so far. Late records simply
-touch old dates; nothing is dropped for lateness. Every step of a batch is
-idempotent (batch folders are overwritten, gold is recomputed rather than
-incremented), so a re-run batch after a failure neither loses nor double
-counts records.
+folder into a silver batch folder, and adds the per-grain statistics of its
+completed rows to the gold state of the previous batch; gold follows from the
+state. A batch therefore reads only its own files plus the state (the size of
+gold), never the silver history. Late records simply touch old dates; nothing
+is dropped for lateness. Every step is idempotent: batch N writes only its own
+folders and derives state N from state N-1, so a re-run batch after a failure
+neither loses nor double counts records.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesstrata import schema as S
-from salesstrata.operators.incremental import refresh_touched_groups
+from salesstrata.operators.incremental import gold_from_state, gold_state, merge_state
 from salesstrata.operators.layers import silver
 from salesstrata.sources.csv_files import bronze_from_csv
 from salesstrata.sources.records import load_time
@@ -25,7 +26,12 @@ from salesstrata.streaming.ingest import batch_files, landed_files, start
 
 def layer_roots(out_dir: str) -> dict[str, str]:
     out = out_dir.rstrip("/")
-    return {"bronze": f"{out}/bronze", "silver": f"{out}/silver", "gold": f"{out}/gold"}
+    return {
+        "bronze": f"{out}/bronze",
+        "silver": f"{out}/silver",
+        "state": f"{out}/gold_state",
+        "gold": f"{out}/gold",
+    }
 
 
 def layered_refresh_stream(
@@ -47,9 +53,10 @@ def layered_refresh_stream(
         bronze_batch = spark.read.schema(S.BRONZE_SCHEMA).parquet(batch_path(roots["bronze"], batch_id))
         write_batch(silver(bronze_batch), roots["silver"], batch_id)
         new_silver = spark.read.schema(S.SILVER_SCHEMA).parquet(batch_path(roots["silver"], batch_id))
-        all_silver = read_appended(spark, roots["silver"], S.SILVER_SCHEMA, up_to=batch_id)
-        stored = read_latest(spark, roots["gold"], S.GOLD_SCHEMA, before=batch_id)
-        write_batch(refresh_touched_groups(stored, all_silver, new_silver), roots["gold"], batch_id)
+        previous = read_latest(spark, roots["state"], S.GOLD_STATE_SCHEMA, before=batch_id)
+        write_batch(merge_state(previous, gold_state(new_silver)), roots["state"], batch_id)
+        state = spark.read.schema(S.GOLD_STATE_SCHEMA).parquet(batch_path(roots["state"], batch_id))
+        write_batch(gold_from_state(state), roots["gold"], batch_id)
 
     return start(landed_files(spark, landing, files_per_batch), process, checkpoint, trigger)
 

@@ -90,3 +90,16 @@ def test_latest_table_merged_per_delivery(spark, small_dir, tmp_path):
     assert normalized(stored.select(*cols).collect()) == normalized(one_shot.select(*cols).collect())
     nulls = read_layer(spark, ns, I.NULL_ORDER_ID_TABLE)
     assert nulls.count() == delivered.where(F.col("order_id").isNull()).count()
+
+
+def test_state_merge_equals_full_gold(spark, small_dir):
+    from salesstrata.operators.incremental import gold_from_state, gold_state, merge_state
+
+    recs = read_table(spark, small_dir, "sales_transactions")
+    files = sorted(r[0] for r in recs.select("source_file").distinct().collect())
+    state = spark.createDataFrame([], S.GOLD_STATE_SCHEMA)
+    for name in files:
+        delta = gold_state(silver(records_as_bronze(recs.where(F.col("source_file") == name))))
+        state = spark.createDataFrame(merge_state(state, delta).collect(), S.GOLD_STATE_SCHEMA)
+    full = gold(_silver(spark, small_dir))
+    assert normalized(gold_from_state(state).collect()) == normalized(full.collect())
