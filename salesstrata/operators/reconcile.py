@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
+from salesstrata.functions.money import gross_amount
 from salesstrata.operators.layers import by_status
 from salesstrata.operators.profile import order_by_measure, value_counts
 
@@ -110,3 +111,24 @@ def revenue_by_payment_method(silver_df: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units_sold"),
     )
     return order_by_measure(rolled, "net_revenue")
+
+
+def recheck_amounts(silver_df: DataFrame, n: int | None = None) -> DataFrame:
+    """Stored amounts beside amounts recomputed by an independent formula.
+
+    expected_net multiplies by (100 - discount) and divides by 100, where the
+    stored net multiplies by (1 - discount / 100); both are exact decimals, so
+    any difference is a defect. n limits the output to any n rows.
+    """
+    q, p, d = F.col("quantity"), F.col("unit_price"), F.col("discount_pct")
+    out = silver_df.select(
+        "order_id",
+        "quantity",
+        "unit_price",
+        "discount_pct",
+        "gross_amount",
+        "net_amount",
+        gross_amount(q, p).cast(S.GROSS_TYPE).alias("expected_gross"),
+        F.round(q * p * (F.lit(100) - d) / F.lit(100), 2).cast(S.NET_TYPE).alias("expected_net"),
+    )
+    return out.limit(n) if n is not None else out

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
-from salesstrata.functions.money import gross_amount
 from salesstrata.operators import audit, layers, profile, reconcile
 from salesstrata.operators.gate import GateFailure, check_layers, enforce
 from salesstrata.sources import records as R
@@ -118,19 +117,8 @@ def silver_status_distribution(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def amount_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored amounts beside amounts recomputed by an independent formula."""
-    s = _silver(spark, tables_dir)
-    q, p, d = F.col("quantity"), F.col("unit_price"), F.col("discount_pct")
-    return s.select(
-        "order_id",
-        "quantity",
-        "unit_price",
-        "discount_pct",
-        "gross_amount",
-        "net_amount",
-        gross_amount(q, p).cast(S.GROSS_TYPE).alias("expected_gross"),
-        F.round(q * p * (F.lit(100) - d) / F.lit(100), 2).cast(S.NET_TYPE).alias("expected_net"),
-    )
+    """Every silver row's stored amounts beside independently recomputed ones."""
+    return reconcile.recheck_amounts(_silver(spark, tables_dir))
 
 
 def invalid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
