@@ -260,8 +260,13 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_by_order(stored.unionByName(incoming.select(*stored.columns)))
 
 
-def approx_key_cardinality(silver_df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row count beside HyperLogLog++ estimates of distinct keys."""
+def approx_key_cardinality(silver_df: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Exact row count beside HyperLogLog++ estimates of distinct keys.
+
+    rsd=0.015 selects 2^13 registers, a standard error of about 1.2%, so a
+    5% error bound sits about four standard errors out. The sketches merge
+    map-side, so only a few kilobytes per partition are shuffled.
+    """
     return silver_df.agg(
         F.count(F.lit(1)).alias("silver_rows"),
         F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_order_ids"),
