@@ -41,7 +41,9 @@ def _decimal(c: str, precision: int, scale: int) -> str:
     )
 
 
-SILVER_SQL = f"""
+def silver_sql_over(relation: str) -> str:
+    """Silver rows (without amounts) of the raw records in `relation`."""
+    return f"""
 SELECT
   order_id,
   {_date('order_date')} AS order_date,
@@ -56,18 +58,31 @@ SELECT
   upper(trim(order_status, ' ')) AS order_status,
   source_file,
   line_no
-FROM sales_transactions
+FROM {relation}
 """
 
-PRICED_SILVER_SQL = f"""
+
+SILVER_SQL = silver_sql_over("sales_transactions")
+
+def priced_silver_sql_over(relation: str) -> str:
+    """Silver rows with gross and net amounts of the raw records in `relation`."""
+    return f"""
 SELECT *,
   CAST(quantity * unit_price AS DECIMAL(21,2)) AS gross_amount,
   CAST(round(CAST(quantity * unit_price AS DECIMAL(21,2)) * (100 - discount_pct) * 0.01, 2) AS DECIMAL(27,2))
     AS net_amount
-FROM ({SILVER_SQL})
+FROM ({silver_sql_over(relation)})
 """
 
 
+PRICED_SILVER_SQL = priced_silver_sql_over("sales_transactions")
+
+
+def gold_sql_over(silver_relation: str) -> str:
+    """Gold rows of the priced silver rows in `silver_relation`."""
+    return _gold_from(silver_relation)
+
+
 def _gold_from(silver_relation: str) -> str:
     return f"""
 SELECT order_date, region, category,
