@@ -32,6 +32,17 @@ CORRUPT = "_corrupt_record"
 EXTRA = "_extra_columns"
 
 
+def file_path(c: str = "_metadata.file_path"):
+    """A scanned file's path as plain text.
+
+    Spark gives the path percent-encoded (a space as %20); lineage should
+    end in the file's real name. URI encoding never writes a space as '+',
+    so a literal '+' is protected before decoding.
+    """
+    raw = F.col(c)
+    return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -47,13 +58,18 @@ def _first_line_reader():
 
     def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Read the first line of each listed file (a few KB per file, not the file)."""
+        from urllib.parse import quote
+
         from pyarrow import fs as pafs
 
         for b in batches:
             out = []
             for path in b["path"]:
-                uri = "file://" + path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
-                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                if path.startswith("file:"):
+                    filesystem, inner = pafs.LocalFileSystem(), "/" + path[len("file:") :].lstrip("/")
+                else:
+                    # Listed paths are not percent-encoded; a URI parser needs them to be.
+                    filesystem, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
                 with filesystem.open_input_stream(inner) as stream:
                     head = b""
                     while b"\n" not in head:
@@ -98,7 +114,7 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
             .option("pathGlobFilter", "*.csv")
             .text(_as_list(paths))
             .select(
-                F.col("_metadata.file_path").alias("path"),
+                file_path().alias("path"),
                 F.col("_metadata.file_block_start").alias("start"),
                 F.monotonically_increasing_id().alias("pos"),
                 "value",
@@ -153,7 +169,7 @@ def _read_group(spark: SparkSession, header_line: str, files: list[str]) -> Data
         *[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c) for c in S.RECORD_FIELDS],
         corrupt.alias(CORRUPT),
         extra_json.alias(EXTRA),
-        F.col("_metadata.file_path").alias(S.SOURCE_PATH),
+        file_path().alias(S.SOURCE_PATH),
     )
 
 

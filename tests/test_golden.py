@@ -184,3 +184,14 @@ def test_header_methods_agree(spark, tmp_path):
     peek = {(r["path"], r["header_line"]) for r in C.file_headers(spark, folder, "peek").collect()}
     scan = {(r["path"], r["header_line"]) for r in C.file_headers(spark, folder, "scan").collect()}
     assert peek == scan and len(peek) == 2
+
+
+@pytest.mark.parametrize("method", ["peek", "scan"])
+def test_file_names_with_special_characters(spark, tmp_path, method):
+    folder = str(tmp_path / "l")
+    name = "sales 2024+#1 ä.csv"
+    golden.write_csv(folder, name)
+    b = C.bronze_from_csv(spark, folder, header_method=method)
+    paths = {r["_source_file_path"] for r in b.collect()}
+    assert len(paths) == 1 and paths.pop().endswith("/" + name)
+    assert b.count() == 9
