@@ -82,13 +82,18 @@ def invalid_flags() -> dict[str, Column]:
     }
 
 
+def any_flag(flags: dict[str, Column]) -> Column:
+    """True when any of the (never NULL) flags holds."""
+    out = None
+    for c in flags.values():
+        out = c if out is None else out | c
+    return out
+
+
 def invalid_rows(silver_keyed: DataFrame, keys: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
     """Silver rows failing at least one check, one boolean per check (no shuffle)."""
     flags = invalid_flags()
-    any_flag = None
-    for c in flags.values():
-        any_flag = c if any_flag is None else any_flag | c
-    return silver_keyed.where(any_flag).select(
+    return silver_keyed.where(any_flag(flags)).select(
         *keys, "order_id", *[c.alias(n) for n, c in flags.items()]
     )
 
@@ -322,13 +327,10 @@ def invalid_rows_per_file(silver_keyed: DataFrame, files: DataFrame) -> DataFram
     per file meets the file table; files without records show zeros.
     """
     flags = invalid_flags()
-    any_flag = None
-    for c in flags.values():
-        any_flag = c if any_flag is None else any_flag | c
     per_file = silver_keyed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("record_count"),
         *[F.sum(c.cast("int")).alias(n) for n, c in flags.items()],
-        F.sum(any_flag.cast("int")).alias("flagged_rows"),
+        F.sum(any_flag(flags).cast("int")).alias("flagged_rows"),
     )
     f = files.select("file_name", "environment")
     j = f.join(per_file, f["file_name"] == per_file["source_file"], "left")

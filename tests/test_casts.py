@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesstrata.functions import parse_date, parse_decimal, parse_int, trim_spaces
 from salesstrata.functions.money import net_amount
@@ -75,4 +74,3 @@ def test_casts_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("1",)], "s string").select(parse_date("s"), parse_int("s"), parse_decimal("s", 5, 2))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -7,9 +7,7 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from salesstrata import schema as S
 from salesstrata.operators.layers import by_status, gold, silver
 from salesstrata.plans import batch
 from salesstrata.sources.records import records_as_bronze
@@ -78,4 +76,3 @@ def test_gate_scans_each_layer_once(stored, spark):
     tree = p.split("\n\n")[0]
     scans = re.findall(r"Scan parquet", tree)
     assert len(scans) == 3  # bronze count, silver metrics in one pass, silver again for gold
-    assert F is not None and S is not None
