@@ -188,11 +188,16 @@ def read_raw_csv(
     delivery manifest to skip header discovery.
     """
     hdr = headers if headers is not None else file_headers(spark, paths, header_method)
-    groups = hdr.groupBy("header_line").agg(F.sort_array(F.collect_list("path")).alias("files")).collect()
+    # The file list is what Spark's file index keeps on the driver for any
+    # read; it arrives as plain rows, grouped by header here, so no task
+    # ever builds a list of all files.
+    groups: dict[str, list[str]] = {}
+    for r in hdr.select("header_line", "path").toLocalIterator():
+        groups.setdefault(r["header_line"], []).append(r["path"])
     if not groups:
         fields = [StructField(c, StringType()) for c in [*S.RECORD_FIELDS, CORRUPT, EXTRA, S.SOURCE_PATH]]
         return spark.createDataFrame([], StructType(fields))
-    parts = [_read_group(spark, g["header_line"], list(g["files"])) for g in sorted(groups, key=lambda g: g["header_line"])]
+    parts = [_read_group(spark, h, sorted(files)) for h, files in sorted(groups.items())]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
