@@ -279,3 +279,16 @@ def invalid_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each gate or range check, per delivered file."""
     keyed = layers.silver(_bronze(spark, tables_dir, keep=("source_file",)), keep=("source_file",))
     return audit.invalid_rows_per_file(keyed, R.read_table(spark, tables_dir, R.FILES))
+
+
+def null_order_id_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows without an order id, with the file and line they came from.
+
+    These rows cannot take part in any per-order merge; this is their
+    quarantine list.
+    """
+    keep = ("source_file", "line_no")
+    keyed = layers.silver(_bronze(spark, tables_dir, keep=keep), keep=keep)
+    return keyed.where(F.col("order_id").isNull()).select(
+        "source_file", "line_no", *[c for c in S.SILVER_COLUMNS if c not in (S.SOURCE_PATH, S.INGESTED_AT)]
+    )

@@ -439,3 +439,9 @@ SELECT f.file_name, f.environment,
   coalesce(r.flagged_rows, 0) AS flagged_rows
 FROM delivered_files f LEFT JOIN r ON r.source_file = f.file_name
 """
+
+NULL_ORDER_ID_ROWS_SQL = f"""
+SELECT source_file, line_no, order_id, order_date, customer_id, product_name, category, quantity,
+  unit_price, discount_pct, payment_method, region, order_status, gross_amount, net_amount
+FROM ({PRICED_SILVER_SQL}) WHERE order_id IS NULL
+"""

@@ -44,6 +44,7 @@ CASES = {
     "top_customers_by_revenue": (batch.top_customers_by_revenue, Q.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "revenue_by_payment_method": (batch.revenue_by_payment_method, Q.REVENUE_BY_PAYMENT_METHOD_SQL),
     "invalid_rows_per_file": (batch.invalid_rows_per_file, Q.INVALID_ROWS_PER_FILE_SQL),
+    "null_order_id_rows": (batch.null_order_id_rows, Q.NULL_ORDER_ID_ROWS_SQL),
 }
 
 # Columns whose value is the load time of the run, not a function of the input.
@@ -61,7 +62,7 @@ def test_matches_reference_sql(spark, tables_dir, name):
     ["gold_summary", "silver_transform", "duplicate_order_ids", "exact_duplicate_records",
      "status_transitions", "silver_latest_by_order", "per_grain_reconciliation", "cast_failures",
      "domain_violations", "rows_per_source_file", "delivery_lateness", "invalid_rows",
-     "invalid_rows_per_file", "revenue_by_payment_method"],
+     "invalid_rows_per_file", "revenue_by_payment_method", "null_order_id_rows"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
