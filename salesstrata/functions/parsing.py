@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\r\f\u000b"
 
 # Year-month-day with one- or two-digit month and day, optionally followed by
-# a space or 'T' and a time of day.
-DATE_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-DATE_PART = r"^(\d{4}-\d{1,2}-\d{1,2})"
+# a space or 'T' and a time of day; group 1 is the date part.
+DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
 # Optional sign and digits.
-INT_TEXT = r"^[+-]?\d+$"
+INT_TEXT = r"^([+-]?\d+)$"
 # Optional sign, digits with an optional fraction; no separators, symbols or exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))$"
+
+# Each parser runs one anchored regexp_extract: text of the wrong shape
+# yields '', which try_cast turns into NULL like any other unparsable text.
 
 
 def _col(c: Column | str) -> Column:
@@ -41,16 +43,12 @@ def strip_blanks(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """Text to DATE: a real calendar year-month-day, else NULL."""
-    s = strip_blanks(c)
-    return F.when(
-        s.rlike(DATE_TEXT), F.regexp_extract(s, DATE_PART, 1).try_cast("date")
-    )
+    return F.regexp_extract(strip_blanks(c), DATE_TEXT, 1).try_cast("date")
 
 
 def parse_int(c: Column | str) -> Column:
     """Text to INT: optional sign and digits within int range, else NULL."""
-    s = strip_blanks(c)
-    return F.when(s.rlike(INT_TEXT), s.try_cast("int"))
+    return F.regexp_extract(strip_blanks(c), INT_TEXT, 1).try_cast("int")
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
@@ -58,5 +56,4 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
 
     NULL when the text is not a plain decimal number or overflows the type.
     """
-    s = strip_blanks(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(f"decimal({precision},{scale})"))
+    return F.regexp_extract(strip_blanks(c), DECIMAL_TEXT, 1).try_cast(f"decimal({precision},{scale})")
