@@ -34,13 +34,13 @@ def merge_new_records(
     only, so running the same delivery again leaves both tables as they are.
     """
     comments = comments or Comments()
-    new_silver = silver(new_bronze)
-    append_segment(
-        spark, new_silver, ns, S.SILVER_TABLE, delivery_key,
+    segment = append_segment(
+        spark, silver(new_bronze), ns, S.SILVER_TABLE, delivery_key,
         comments.tables.get(S.SILVER_TABLE), comments.columns.get(S.SILVER_TABLE, {}),
     )
+    # The delivery's silver rows are read back from their segment, not typed again.
     merged = refresh_touched_groups(
-        read_table(spark, ns, S.GOLD_TABLE), read_table(spark, ns, S.SILVER_TABLE), new_silver
+        read_table(spark, ns, S.GOLD_TABLE), read_table(spark, ns, S.SILVER_TABLE), spark.table(segment)
     )
     replace_table(
         spark, merged, ns, S.GOLD_TABLE,

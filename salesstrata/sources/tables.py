@@ -126,13 +126,15 @@ def append_segment(
     segment_key: str,
     comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
-) -> bool:
+) -> str:
     """Append rows to table `name` as a new segment, at most once per `segment_key`.
 
     The rows are written to their own table; the layer view is then
     repointed at the union of all segments. Readers see either the old or
     the new union, never a partial segment, and appending a key that is
-    already present changes nothing. Returns False when the key was present.
+    already present changes nothing. Returns the qualified name of the
+    key's segment table (the existing one when the key was present), so
+    callers can read back exactly the rows of this append.
     A table first written by `replace_table` becomes the first segment.
     """
     qualified = ns.table(spark, name)
@@ -140,8 +142,10 @@ def append_segment(
     segments = [s for s in props.get(SEGMENTS_PROP, "").split(",") if s]
     if not segments and "salesstrata.version" in props:
         segments = ["base=" + props["salesstrata.version"]]
-    if any(s.split("=", 1)[0] == segment_key for s in segments):
-        return False
+    for seg in segments:
+        key, table = seg.split("=", 1)
+        if key == segment_key:
+            return ns.table(spark, table)
     comments = dict(column_comments or {})
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     table = f"{name}__s{stamp}_{uuid.uuid4().hex[:8]}"
@@ -157,7 +161,7 @@ def append_segment(
         + f" TBLPROPERTIES ({_lit(SEGMENTS_PROP)} = {_lit(','.join(segments))})"
         + f" AS {body}"
     )
-    return True
+    return ns.table(spark, table)
 
 
 def read_table(spark: SparkSession, ns: Namespace, name: str) -> DataFrame:

@@ -46,7 +46,8 @@ def test_comments_are_written(spark, ns):
 
 def test_append_segment_once_per_key(spark, ns):
     replace_table(spark, spark.range(3), ns, "layer")
-    assert append_segment(spark, spark.range(10, 12), ns, "layer", "d1")
-    assert not append_segment(spark, spark.range(10, 12), ns, "layer", "d1")
-    assert append_segment(spark, spark.range(20, 21), ns, "layer", "d2")
+    first = append_segment(spark, spark.range(10, 12), ns, "layer", "d1")
+    assert append_segment(spark, spark.range(10, 12), ns, "layer", "d1") == first
+    assert sorted(r["id"] for r in spark.table(first).collect()) == [10, 11]
+    assert append_segment(spark, spark.range(20, 21), ns, "layer", "d2") != first
     assert sorted(r["id"] for r in read_table(spark, ns, "layer").collect()) == [0, 1, 2, 10, 11, 20]
