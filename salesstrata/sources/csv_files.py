@@ -193,7 +193,9 @@ def read_raw_csv(
     # ever builds a list of all files.
     groups: dict[str, list[str]] = {}
     for r in hdr.select("header_line", "path").toLocalIterator():
-        groups.setdefault(r["header_line"], []).append(r["path"])
+        # An empty file has no header and holds no lines to read.
+        if r["header_line"]:
+            groups.setdefault(r["header_line"], []).append(r["path"])
     if not groups:
         fields = [StructField(c, StringType()) for c in [*S.RECORD_FIELDS, CORRUPT, EXTRA, S.SOURCE_PATH]]
         return spark.createDataFrame([], StructType(fields))

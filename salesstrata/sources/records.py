@@ -35,8 +35,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_time() -> dt.datetime:
-    """One load timestamp (UTC) taken once per job, so every row of a load shares it."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One load instant (time-zone aware, UTC) taken once per job, so every row of a load shares it."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def records_as_bronze(

@@ -195,3 +195,20 @@ def test_file_names_with_special_characters(spark, tmp_path, method):
     paths = {r["_source_file_path"] for r in b.collect()}
     assert len(paths) == 1 and paths.pop().endswith("/" + name)
     assert b.count() == 9
+
+
+def test_empty_file_adds_no_rows(spark, tmp_path):
+    folder = tmp_path / "l"
+    golden.write_csv(str(folder))
+    (folder / "empty.csv").write_bytes(b"")
+    assert C.bronze_from_csv(spark, str(folder)).count() == 9
+
+
+def test_load_time_is_the_instant_of_the_load(spark, tmp_path):
+    import datetime as dt
+
+    golden.write_csv(str(tmp_path / "l"))
+    at = dt.datetime(2024, 5, 1, 12, 30, tzinfo=dt.timezone.utc)
+    got = C.bronze_from_csv(spark, str(tmp_path / "l"), ingested_at=at).select(
+        F.unix_seconds("_ingested_at")).distinct().collect()
+    assert [r[0] for r in got] == [int(at.timestamp())]
