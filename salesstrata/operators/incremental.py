@@ -51,10 +51,27 @@ def refresh_touched_groups(stored_gold: DataFrame, silver_all: DataFrame, new_si
     pass through untouched.
     """
     touched = broadcast_if_small(touched_grains(new_silver), TOUCHED_BROADCAST_ROWS)
-    affected = silver_all.join(touched, _null_safe(silver_all, touched, S.GRAIN), "left_semi")
+    affected = silver_all.where(_touched_dates(touched)).join(
+        touched, _null_safe(silver_all, touched, S.GRAIN), "left_semi"
+    )
     return upsert_groups(stored_gold, gold(affected))
 
 
+# Distinct dates are calendar days, so a delivery touches few of them; the
+# list is fetched with a hard cap and beyond it the join alone selects rows.
+TOUCHED_DATES_MAX = 20_000
+
+
+def _touched_dates(touched: DataFrame) -> Column:
+    """A filter on the touched order dates, which prunes a date-partitioned silver table."""
+    rows = touched.select("order_date").distinct().limit(TOUCHED_DATES_MAX + 1).collect()
+    if len(rows) > TOUCHED_DATES_MAX:
+        return F.lit(True)
+    dates = [r[0] for r in rows if r[0] is not None]
+    cond = F.col("order_date").isin(dates) if dates else F.lit(False)
+    return cond | F.col("order_date").isNull() if len(dates) < len(rows) else cond
+
+
 def backfill_range(
     stored_gold: DataFrame, silver_all: DataFrame, start: dt.date | str, end: dt.date | str
 ) -> DataFrame:

@@ -103,3 +103,23 @@ def test_state_merge_equals_full_gold(spark, small_dir):
         state = spark.createDataFrame(merge_state(state, delta).collect(), S.GOLD_STATE_SCHEMA)
     full = gold(_silver(spark, small_dir))
     assert normalized(gold_from_state(state).collect()) == normalized(full.collect())
+
+
+def test_merge_reads_only_touched_dates_of_partitioned_silver(spark, small_dir, tmp_path):
+    import contextlib
+    import io
+
+    recs = read_table(spark, small_dir, "sales_transactions")
+    silver(records_as_bronze(recs)).write.partitionBy("order_date").parquet(str(tmp_path / "silver"))
+    s_all = spark.read.parquet(str(tmp_path / "silver"))
+    one_file = sorted(r[0] for r in recs.select("source_file").distinct().collect())[0]
+    silver(records_as_bronze(recs.where(F.col("source_file") == one_file))).write.parquet(str(tmp_path / "new"))
+    new = spark.read.parquet(str(tmp_path / "new"))
+    merged = refresh_touched_groups(gold(s_all), s_all, new)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain(mode="formatted")
+    import re
+
+    assert re.search(r"PartitionFilters: \[\(?order_date#\d+ INSET", out.getvalue())
+    assert normalized(merged.collect()) == normalized(gold(s_all).collect())
