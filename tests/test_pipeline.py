@@ -134,3 +134,13 @@ def test_fingerprint_changes_with_files(spark, tmp_path):
     assert P.input_fingerprint(spark, landing) == first
     golden.write_csv(landing, "b.csv")
     assert P.input_fingerprint(spark, landing) != first
+
+
+def test_empty_landing_folder_fails_check_one(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ns = Namespace("pipe", "z" + uuid.uuid4().hex[:8])
+    with pytest.raises(GateFailure) as e:
+        P.refresh_environment(spark, str(landing), ns, COMMENTS, str(tmp_path / "wh"))
+    assert e.value.check_id == 1 and e.value.failed == [1, 3, 4]
+    assert read_table(spark, ns, S.BRONZE_TABLE).count() == 0
