@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     q = sub.add_parser("report", help="run one batch report over a folder of tables")
     q.add_argument("name", choices=REPORTS)
     q.add_argument("--tables", required=True)
-    q.add_argument("--output", help="write the result as Parquet instead of printing it")
+    q.add_argument("--output", help="write the result as Parquet to a new folder instead of printing it")
     return p
 
 
@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     df = getattr(batch, args.name)(spark, args.tables)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(50, truncate=False)
     return 0

@@ -7,7 +7,8 @@ state. A batch therefore reads only its own files plus the state (the size of
 gold), never the silver history. Late records simply touch old dates; nothing
 is dropped for lateness. Every step is idempotent: batch N writes only its own
 folders and derives state N from state N-1, so a re-run batch after a failure
-neither loses nor double counts records.
+neither loses nor double counts records, and no earlier attempt's files
+are deleted.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from salesstrata.operators.incremental import gold_from_state, gold_state, merge
 from salesstrata.operators.layers import silver
 from salesstrata.sources.csv_files import bronze_from_csv
 from salesstrata.sources.records import load_time
-from salesstrata.streaming.batches import batch_path, read_appended, read_latest, write_batch
+from salesstrata.streaming.batches import read_appended, read_latest, write_batch
 from salesstrata.streaming.ingest import batch_files, landed_files, start
 
 
@@ -49,13 +50,13 @@ def layered_refresh_stream(
         paths = batch_files(batch)
         if not paths:
             return
-        write_batch(bronze_from_csv(spark, paths, load_time()), roots["bronze"], batch_id)
-        bronze_batch = spark.read.schema(S.BRONZE_SCHEMA).parquet(batch_path(roots["bronze"], batch_id))
-        write_batch(silver(bronze_batch), roots["silver"], batch_id)
-        new_silver = spark.read.schema(S.SILVER_SCHEMA).parquet(batch_path(roots["silver"], batch_id))
+        bronze_path = write_batch(bronze_from_csv(spark, paths, load_time()), roots["bronze"], batch_id)
+        bronze_batch = spark.read.schema(S.BRONZE_SCHEMA).parquet(bronze_path)
+        silver_path = write_batch(silver(bronze_batch), roots["silver"], batch_id)
+        new_silver = spark.read.schema(S.SILVER_SCHEMA).parquet(silver_path)
         previous = read_latest(spark, roots["state"], S.GOLD_STATE_SCHEMA, before=batch_id)
-        write_batch(merge_state(previous, gold_state(new_silver)), roots["state"], batch_id)
-        state = spark.read.schema(S.GOLD_STATE_SCHEMA).parquet(batch_path(roots["state"], batch_id))
+        state_path = write_batch(merge_state(previous, gold_state(new_silver)), roots["state"], batch_id)
+        state = spark.read.schema(S.GOLD_STATE_SCHEMA).parquet(state_path)
         write_batch(gold_from_state(state), roots["gold"], batch_id)
 
     return start(landed_files(spark, landing, files_per_batch), process, checkpoint, trigger)
