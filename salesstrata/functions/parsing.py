@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # ASCII white space that casts ignore around a value (space, tab, LF, CR, FF, VT).
 BLANKS = " \t\n\r\f\u000b"
 
-# Year-month-day with one- or two-digit month and day, optionally followed by
-# a space or 'T' and a time of day; group 1 is the date part.
-DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+# Year-month-day with a four-digit year from 0001 (the calendar has no year
+# 0) and one- or two-digit month and day, optionally followed by a space or
+# 'T' and a time of day; group 1 is the date part.
+YEAR_TEXT = r"(?:[1-9]\d{3}|0[1-9]\d{2}|00[1-9]\d|000[1-9])"
+DATE_TEXT = rf"^({YEAR_TEXT}-\d{{1,2}}-\d{{1,2}})(?:[ T]\d{{1,2}}:\d{{2}}(?::\d{{2}}(?:\.\d{{1,9}})?)?)?$"
 # Optional sign and digits.
 INT_TEXT = r"^([+-]?\d+)$"
 # Optional sign, digits with an optional fraction; no separators, symbols or exponent.

@@ -16,7 +16,9 @@ def _stripped(c: str) -> str:
     return f"trim({c}, {_BLANKS})"
 
 
-_DATE_TEXT = "\\d{4}-\\d{1,2}-\\d{1,2}([ T]\\d{1,2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?"
+# Four-digit year from 0001, month and day of one or two digits, optional time of day.
+_YEAR_TEXT = "([1-9]\\d{3}|0[1-9]\\d{2}|00[1-9]\\d|000[1-9])"
+_DATE_TEXT = _YEAR_TEXT + "-\\d{1,2}-\\d{1,2}([ T]\\d{1,2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?"
 _DECIMAL_TEXT = "[+-]?(\\d+(\\.\\d*)?|\\.\\d+)"
 
 

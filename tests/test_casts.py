@@ -22,6 +22,8 @@ DATES = [
     ("2024/03/05", None),
     ("03/05/2024", None),
     ("2024", None),
+    ("0000-01-01", None),
+    ("0001-01-01", dt.date(1, 1, 1)),
     ("N/A", None),
     ("yesterday", None),
     ("2024-01-05 garbage", None),
