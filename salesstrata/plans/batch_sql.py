@@ -112,6 +112,8 @@ SELECT order_id, order_date, customer_id, product_name, category, quantity, unit
 FROM ({PRICED_SILVER_SQL})
 """
 
+COMPLETED_SALES_SQL = f"SELECT * FROM ({SILVER_TRANSFORM_SQL}) WHERE order_status = 'COMPLETED'"
+
 BRONZE_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM sales_transactions"
 
 BRONZE_STATUS_DISTRIBUTION_SQL = """

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_bag, duck
 CASES = {
     "gold_summary": (batch.gold_summary, Q.GOLD_SUMMARY_SQL),
     "silver_transform": (batch.silver_transform, Q.SILVER_TRANSFORM_SQL),
+    "completed_sales": (batch.completed_sales, Q.COMPLETED_SALES_SQL),
     "quality_gate": (batch.quality_gate, Q.QUALITY_GATE_SQL),
     "bronze_row_count": (batch.bronze_row_count, Q.BRONZE_ROW_COUNT_SQL),
     "bronze_status_distribution": (batch.bronze_status_distribution, Q.BRONZE_STATUS_DISTRIBUTION_SQL),
