@@ -77,6 +77,7 @@ def quality_gate(spark: SparkSession, tables_dir: str, fail: bool = False) -> Da
 
 
 def bronze_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of bronze rows (every record, repeats and NULL fields included)."""
     return profile.row_count(_records(spark, tables_dir))
 
 
@@ -87,6 +88,7 @@ def bronze_sample(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
 
 
 def bronze_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per raw status text, largest first, to see the spellings that arrive."""
     return profile.value_counts(_records(spark, tables_dir).select("order_status"), "order_status")
 
 
@@ -105,14 +107,17 @@ GATE_NULL_COLUMNS = ["order_id", "order_date", "net_amount"]
 
 
 def silver_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of seven key silver columns in one pass; NULLs come from empty or uncastable text."""
     return profile.null_profile(_silver(spark, tables_dir), SILVER_PROFILE)
 
 
 def gate_null_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL cells in order_id, order_date and net_amount and their total, as the gate's third check counts them."""
     return profile.null_profile(_silver(spark, tables_dir), GATE_NULL_COLUMNS, total=True)
 
 
 def silver_status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per normalized status, largest first."""
     return profile.value_counts(_silver(spark, tables_dir).select("order_status"), "order_status")
 
 
@@ -122,12 +127,14 @@ def amount_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with quantity or price <= 0, discount outside 0-100 or negative net; reported, never removed."""
     flags = audit.invalid_flags()
     names = ["invalid_quantity", "invalid_unit_price", "invalid_discount", "negative_net_amount"]
     return profile.violation_counts(_silver(spark, tables_dir), {n: flags[n] for n in names})
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of bronze, silver and gold stacked by layer."""
     bronze = _bronze(spark, tables_dir)
     silver = layers.silver(bronze)
     return profile.layer_counts({"bronze": bronze, "silver": silver, "gold": layers.gold(silver)})
@@ -137,6 +144,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows and the distinct dates, regions and categories they cover."""
     c = profile.cardinality(_gold(spark, tables_dir), S.GRAIN, rows_name="gold_rows")
     return c.select(
         "gold_rows",
@@ -147,32 +155,39 @@ def gold_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rolled up to region, highest net revenue first."""
     return reconcile.revenue_by(_gold(spark, tables_dir), "region")
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rolled up to category, highest net revenue first."""
     return reconcile.revenue_by(_gold(spark, tables_dir), "category")
 
 
 def revenue_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rolled up to order date (late records count on their own date), by date."""
     return reconcile.revenue_by_date(_gold(spark, tables_dir))
 
 
 def excluded_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows left out of gold per status, largest first (NULL status is in neither)."""
     return reconcile.excluded_statuses(_silver(spark, tables_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed-silver totals beside gold totals, so the layers can be seen to agree."""
     s = _silver(spark, tables_dir)
     return reconcile.reconcile(s, layers.gold(s))
 
 
 def revenue_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """|completed silver net - gold net|, the figure the gate requires to be zero."""
     s = _silver(spark, tables_dir)
     return reconcile.revenue_diff(s, layers.gold(s))
 
 
 def per_grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and gold net and counts for every grain, so errors that cancel out still show."""
     s = _silver(spark, tables_dir)
     return reconcile.per_grain_reconciliation(s, layers.gold(s))
 
@@ -198,29 +213,35 @@ def gold_backfill_range(
 
 
 def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw date, quantity, price and discount texts that become NULL in silver, with counts."""
     return audit.cast_failures(_records(spark, tables_dir))
 
 
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver row failing a gate or range check, one flag per check, traced to file and line."""
     keyed = layers.silver(_bronze(spark, tables_dir, keep=("source_file", "line_no")), keep=("source_file", "line_no"))
     return audit.invalid_rows(keyed)
 
 
 def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category, payment, region and status values outside the documented lists, with counts."""
     return audit.domain_violations(_silver(spark, tables_dir), R.read_table(spark, tables_dir, R.DOMAINS))
 
 
 def schema_drift_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files whose header is missing, adding or reordering the expected columns."""
     return audit.schema_drift(R.read_table(spark, tables_dir, R.FILES))
 
 
 def delivery_lateness(spark: SparkSession, tables_dir: str, max_lag_days: int = 7) -> DataFrame:
+    """Per file: span of order dates, unparsed dates and records older than the lag at delivery."""
     return audit.delivery_lateness(
         _records(spark, tables_dir), R.read_table(spark, tables_dir, R.FILES), max_lag_days
     )
 
 
 def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and malformed lines contributed by each delivered file, zeros included."""
     return audit.rows_per_source_file(
         _records(spark, tables_dir),
         R.read_table(spark, tables_dir, R.MALFORMED),
@@ -229,14 +250,17 @@ def rows_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids delivered more than once, with their versions and files (ids are documented unique)."""
     return audit.duplicate_order_ids(_records(spark, tables_dir))
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered more than once with all eleven fields equal, with copies and files."""
     return audit.exact_duplicate_records(_records(spark, tables_dir))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes between successive deliveries of each order id, to audit corrections."""
     delivered = audit.with_delivery(_records(spark, tables_dir), R.read_table(spark, tables_dir, R.FILES))
     return audit.status_transitions(delivered)
 
@@ -259,14 +283,17 @@ def gold_from_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row count beside sketch estimates of distinct order ids, customers and products."""
     return audit.approx_key_cardinality(_silver(spark, tables_dir))
 
 
 def transaction_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of completed net amounts per category."""
     return audit.net_amount_quantiles(_silver(spark, tables_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k customers with the highest completed net revenue, walk-in sales included."""
     return audit.top_customers(_silver(spark, tables_dir), k)
 
 
