@@ -20,7 +20,16 @@ from salesstrata.streaming.batches import read_appended, write_batch
 LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# The file source ignores files older than this relative to the newest file
+# it has seen (7 days by default), which would skip a delivery landed late
+# with its original timestamp. Ten years keeps every such file; the price is
+# a seen-file log that grows with the number of files (metadata only).
+MAX_FILE_AGE = "3650d"
+
+
+def landed_files(
+    spark: SparkSession, landing: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
     """Streaming listing of CSV files in a landing folder, oldest first."""
     return (
         spark.readStream.format("binaryFile")
@@ -29,6 +38,7 @@ def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
         .load(landing)
         .select("path")
     )

@@ -93,3 +93,13 @@ def test_gold_stream_equals_batch_gold(spark, tables_dir, tmp_path):
     _run(G.gold_summary_stream(spark, G.record_stream(spark, src, files_per_batch=3), gold_root, cp))
     expected = gold(silver(records_as_bronze(records)))
     assert normalized(G.read_gold(spark, gold_root).collect()) == normalized(expected.collect())
+
+
+def test_late_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    watched, out, cp = str(tmp_path / "w"), str(tmp_path / "bronze"), str(tmp_path / "cp")
+    _land(watched, DELIVERIES[:1])
+    _run(ingest.bronze_stream(spark, watched, out, cp))
+    # Lands after the first run but keeps a timestamp a month older than it.
+    _land(watched, DELIVERIES[1:2], t0=1_700_000_000 - 30 * 86_400)
+    _run(ingest.bronze_stream(spark, watched, out, cp))
+    assert ingest.read_bronze(spark, out).count() == 3 + 4
