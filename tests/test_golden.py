@@ -212,3 +212,15 @@ def test_load_time_is_the_instant_of_the_load(spark, tmp_path):
     got = C.bronze_from_csv(spark, str(tmp_path / "l"), ingested_at=at).select(
         F.unix_seconds("_ingested_at")).distinct().collect()
     assert [r[0] for r in got] == [int(at.timestamp())]
+
+
+@pytest.mark.parametrize("method", ["peek", "scan"])
+def test_crlf_line_endings(spark, tmp_path, method):
+    folder = tmp_path / "l"
+    folder.mkdir()
+    with open(folder / "win.csv", "w", newline="") as fh:
+        fh.write("\r\n".join([golden.HEADER, *golden.LINES, "bad,line"]) + "\r\n")
+    rows = C.bronze_from_csv(spark, str(folder), header_method=method).collect()
+    assert len(rows) == 10
+    assert not any(r["order_status"] and r["order_status"].endswith("\r") for r in rows)
+    assert [r["_rescued_data"] for r in rows if r["_rescued_data"]] == ["bad,line"]
