@@ -48,8 +48,12 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def header_names(header_line: str) -> list[str]:
-    """Column names of a header line: split at commas, surrounding spaces removed."""
-    return [n.strip(" ") for n in header_line.split(",")]
+    """Column names of a header line: split at commas, surrounding spaces removed.
+
+    A leading UTF-8 byte-order mark (written by some spreadsheet exports) is
+    not part of the first name.
+    """
+    return [n.strip(" ") for n in header_line.lstrip("\ufeff").split(",")]
 
 
 def _first_line_reader():

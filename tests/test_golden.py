@@ -224,3 +224,14 @@ def test_crlf_line_endings(spark, tmp_path, method):
     assert len(rows) == 10
     assert not any(r["order_status"] and r["order_status"].endswith("\r") for r in rows)
     assert [r["_rescued_data"] for r in rows if r["_rescued_data"]] == ["bad,line"]
+
+
+@pytest.mark.parametrize("method", ["peek", "scan"])
+def test_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_path, method):
+    folder = tmp_path / "l"
+    folder.mkdir()
+    with open(folder / "bom.csv", "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("\n".join([golden.HEADER, *golden.LINES]) + "\n")
+    rows = C.bronze_from_csv(spark, str(folder), header_method=method).collect()
+    assert sorted(r["order_id"] for r in rows) == [f"A{i}" for i in range(1, 10)]
+    assert all(r["_rescued_data"] is None for r in rows)
