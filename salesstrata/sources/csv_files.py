@@ -14,6 +14,7 @@ and the file list, which Spark's file index holds anyway.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from collections.abc import Iterator, Sequence
 
@@ -48,12 +49,14 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 
 def header_names(header_line: str) -> list[str]:
-    """Column names of a header line: split at commas, surrounding spaces removed.
+    """Column names of a header line, read with CSV quoting rules, surrounding spaces removed.
 
-    A leading UTF-8 byte-order mark (written by some spreadsheet exports) is
-    not part of the first name.
+    Quoted names ("order_id") lose their quotes, and a leading UTF-8
+    byte-order mark (written by some spreadsheet exports) is not part of
+    the first name.
     """
-    return [n.strip(" ") for n in header_line.lstrip("\ufeff").split(",")]
+    fields = next(csv.reader([header_line.lstrip("\ufeff")]), [""])
+    return [n.strip(" ") for n in fields]
 
 
 def _first_line_reader():

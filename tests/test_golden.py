@@ -235,3 +235,12 @@ def test_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_path, method):
     rows = C.bronze_from_csv(spark, str(folder), header_method=method).collect()
     assert sorted(r["order_id"] for r in rows) == [f"A{i}" for i in range(1, 10)]
     assert all(r["_rescued_data"] is None for r in rows)
+
+
+def test_quoted_header_names_bind(spark, tmp_path):
+    folder = str(tmp_path / "l")
+    quoted = ",".join(f'"{n}"' for n in golden.HEADER.split(","))
+    golden.write_csv(folder, "q.csv", header=quoted)
+    rows = C.bronze_from_csv(spark, folder).collect()
+    assert sorted(r["order_id"] for r in rows) == [f"A{i}" for i in range(1, 10)]
+    assert C.header_names('"a", b ,"c,d"') == ["a", "b", "c,d"]
