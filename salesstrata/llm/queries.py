@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstrata.llm import inner_products, language_id, token_counts, toxicity, warc_archive
+from salesstrata.llm import decontamination, inner_products, language_id, packing, token_counts, toxicity, warc_archive
 from salesstrata.llm.storage import shared_folder
 
 
@@ -56,3 +56,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = shared_folder(spark)
     warc_archive.write_archive(table(spark, tables_dir, "pages"), folder)
     return warc_archive.describe_records(warc_archive.read_archive(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents tokenized and packed into sequences of at most 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(table(spark, tables_dir, "documents"), tokenizer)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the similarity."""
+    return decontamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
