@@ -139,7 +139,7 @@ def places(planned: list[tuple[tuple[int, ...], int]], capacity: int) -> list[np
     return [np.array(r, np.int64).reshape(-1, 3) for r in rows]
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, rows_per_bucket: int = 50_000) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, rows_per_bucket: int = 5_000) -> DataFrame:
     """Every piece of `docs` with its place: the columns of `pieces`, sequence_id and offset.
 
     Sequences hold at most `capacity` tokens without gaps. An empty table gives an empty result.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstrata.llm import decontamination, inner_products, language_id, packing, token_counts, toxicity, warc_archive
+from salesstrata.llm import decontamination, inner_products, language_id, packing, repeated_text, shingle_join, token_counts, toxicity, warc_archive
 from salesstrata.llm.storage import shared_folder
 
 
@@ -67,3 +67,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the similarity."""
     return decontamination.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    left = repeated_text.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document it is connected with over near-duplicates."""
+    return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
