@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstrata.llm import decontamination, inner_products, language_id, packing, repeated_text, shingle_join, token_counts, toxicity, warc_archive
+from salesstrata.llm import class_ngrams, decontamination, inner_products, language_id, packing, repeated_text, shingle_join, token_counts, toxicity, warc_archive
 from salesstrata.llm.storage import shared_folder
 
 
@@ -78,3 +78,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document it is connected with over near-duplicates."""
     return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under class bigrams learned from six sevenths of them."""
+    held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False)).alias("held_out")
+    return class_ngrams.score_texts(table(spark, tables_dir, "documents").select("doc_id", "text", held_out))
