@@ -1,9 +1,10 @@
 """Near-duplicate documents by an exact Jaccard join of their shingle sets over prefix trees.
 
 Documents with equal sets count as one text. A text can only have a partner if enough of its
-shingles occur in other documents, which settles most of a corpus at once. The rest is grouped: in
-any fixed order of shingles, two similar sets share one among their first few, so partners always
-fall into the same group. Each group becomes a prefix tree of ordered sets, in which
+shingles occur in other documents, which settles most of a corpus at once. The rest is grouped: with
+all shingles in one order, two similar sets share one among their first few, so partners always
+fall into the same group. Rare shingles come first, or a common passage would join unrelated
+documents. Each group becomes a prefix tree of ordered sets, in which
 every set is looked up: common beginnings are compared once, and a branch is left as soon as the
 shingles that remain can't reach the threshold.
 """
@@ -127,7 +128,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_rows: int = 500, group_shingles: int = 2_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_rows: int = 500, group_shingles: int = 500_000) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
     Two texts link if their sets share at least `percent` per cent of their joint shingles;
@@ -186,6 +187,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
 
     sets = stored(known.join(texts.select("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(collect_sets, "doc_id long, shingles binary"))
 
+    entries = {"shingle": np.uint64, "doc": np.int64, "block": np.int32}
+
+    def scatter_sets(batches):
+        for batch in batches:
+            each = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            flat, row = np.concatenate(each), np.repeat(np.arange(len(each)), [len(s) for s in each])
+            columns = {"shingle": flat, "doc": batch.column("doc_id").to_numpy()[row], "block": batch.column("block").to_numpy()[row]}
+            yield blobs("bucket", (flat % np.uint64(blocks)).astype(np.int64), columns)
+
+    def count_texts(batches):
+        found = joined(batches, entries)
+        _, number, often = np.unique(found["shingle"], return_inverse=True, return_counts=True)
+        shared = often[number] > 1
+        columns = {"shingle": found["shingle"][shared], "doc": found["doc"][shared], "often": often[number][shared]}
+        yield blobs("block", found["block"][shared].astype(np.int64), columns)
+
+    def rare_first(left: pa.Table, right: pa.Table) -> pa.Table:
+        answer = joined(right.to_batches(), {"shingle": np.uint64, "doc": np.int64, "often": np.int64})
+        order = np.argsort(answer["doc"], kind="stable")
+        doc, first = np.unique(answer["doc"][order], return_index=True)
+        parts = dict(zip(doc.tolist(), np.split(order, first[1:])))
+        out = []
+        for one, values in zip(left.column("doc_id").to_pylist(), left.column("shingles").to_pylist()):
+            values = np.frombuffer(values, np.uint64)
+            often, part = np.ones(len(values), np.int64), parts.get(one, order[:0])
+            often[np.searchsorted(values, answer["shingle"][part])] = answer["often"][part]
+            out.append(values[np.lexsort((values, often))].tobytes())
+        return pa.table({"doc_id": left.column("doc_id"), "shingles": pa.array(out, pa.binary())})
+
+    placed_sets = sets.select("doc_id", "shingles", block_of)
+    often = placed_sets.mapInArrow(scatter_sets, schema_of("bucket", entries)).repartition(tasks, "bucket").mapInArrow(count_texts, "block int, shingle binary, doc binary, often binary")
+    sets = stored(placed_sets.groupBy("block").cogroup(often.groupBy("block")).applyInArrow(rare_first, "doc_id long, shingles binary"))
+
     def first_shingles(batches):
         for batch in batches:
             each = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
