@@ -31,7 +31,7 @@ RANKED = {"short": np.uint32, "rank": np.uint64, **RUNS}
 def ranked_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows that share their ranked place: text number, start, windows, both ranks."""
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = SpanHashes(data)
     place = np.arange(len(data) - SHORT + 1)
     least = (hashes.of(place, place + SHORT) >> PLACE_BITS << PLACE_BITS) | place.astype(np.uint64)
