@@ -19,7 +19,7 @@ BLANKS = " \t\n\r\f\u000b"
 # 0) and one- or two-digit month and day, optionally followed by a space or
 # 'T' and a time of day; group 1 is the date part.
 YEAR_TEXT = r"(?:[1-9]\d{3}|0[1-9]\d{2}|00[1-9]\d|000[1-9])"
-DATE_TEXT = rf"^({YEAR_TEXT}-\d{{1,2}}-\d{{1,2}})(?:[ T]\d{{1,2}}:\d{{2}}(?::\d{{2}}(?:\.\d{{1,9}})?)?)?$"
+DATE_TEXT = rf"^({YEAR_TEXT}-\d{{1,2}}-\d{{1,2}})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{{1,9}})?)?)?$"
 # Optional sign and digits.
 INT_TEXT = r"^([+-]?\d+)$"
 # Optional sign, digits with an optional fraction; no separators, symbols or exponent.

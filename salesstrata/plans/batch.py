@@ -279,7 +279,8 @@ def silver_latest_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_from_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold over the latest record of each order, so corrections count once."""
-    return layers.gold(audit.latest_by_order(_silver_delivered(spark, tables_dir)))
+    inputs = ["order_id", *S.GRAIN, "order_status", "quantity", "gross_amount", "net_amount", *audit.LATEST_ORDER]
+    return layers.gold(audit.latest_by_order(_silver_delivered(spark, tables_dir).select(*inputs)))
 
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,8 +168,9 @@ def refresh_all_environments(
 ) -> DataFrame:
     """Refresh every environment in its own namespace; report all gate checks.
 
-    `landing_of(env_row)` gives the folder its files land in. A failed gate
-    in one environment is reported and does not stop or touch the others.
+    `landing_of(env_row)` gives the folder its files land in. A failure in one
+    environment does not stop or touch the others: a failed gate is in its
+    report, and any other error becomes a failed check 0 with the error as name.
     """
     parts = []
     for env in sorted(environments.collect(), key=lambda r: r["env_name"]):
@@ -179,6 +180,10 @@ def refresh_all_environments(
             report = refresh_environment(spark, landing_of(env), ns, comments, location, fail=True)
         except GateFailure as e:
             report = e.report
+        except Exception as e:
+            reason = f"refresh failed: {type(e).__name__}: {str(e).splitlines()[0] if str(e) else ''}"
+            failed = {"check_id": F.lit(0), "check_name": F.lit(reason), "observed": F.lit(None), "passed": F.lit(False)}
+            report = spark.range(1).select(*(value.alias(name) for name, value in failed.items()))
         parts.append(report.select(F.lit(env["env_name"]).alias("env_name"), "*"))
     out = parts[0]
     for p in parts[1:]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -48,6 +49,17 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+#: Schemes that pyarrow opens under the same name as Spark.
+PEEKED = {"file", "hdfs", "gs"}
+#: Names that Spark's file readers match: either case.
+CSV_NAMES = "*.[cC][sS][vV]"
+
+
+def literal_paths(paths: str | Sequence[str]) -> list[str]:
+    """Paths whose names Spark takes as they are: it would read `s[1].csv` as a pattern."""
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in _as_list(paths)]
+
+
 def header_names(header_line: str) -> list[str]:
     """Column names of a header line, read with CSV quoting rules, surrounding spaces removed.
 
@@ -95,21 +107,25 @@ def list_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     """One row per CSV file under the given folders or files (listing only, no content read)."""
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", CSV_NAMES)
         .option("recursiveFileLookup", "true")
-        .load(_as_list(paths))
+        .load(literal_paths(paths))
         .select("path", "modificationTime", "length")
     )
 
 
-def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str = "peek") -> DataFrame:
+def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str = "auto") -> DataFrame:
     """(path, header_line) for every CSV file.
 
     method='peek' reads only the first line of each file in parallel tasks,
     so its cost grows with the number of files, not their size; it needs a
     filesystem that pyarrow can open (local, HDFS, S3, GCS). method='scan'
     is pure Spark: it scans the text and keeps the first line of each file.
+    method='auto' peeks where pyarrow knows the scheme of every path and scans otherwise.
     """
+    if method == "auto":
+        schemes = {p.split(":", 1)[0] if ":" in p.split("/", 1)[0] else "file" for p in _as_list(paths)}
+        method = "peek" if schemes <= PEEKED else "scan"
     if method == "peek":
         listing = list_csv_files(spark, paths).select("path")
         return listing.mapInPandas(
@@ -118,8 +134,8 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
     if method == "scan":
         lines = (
             spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.csv")
-            .text(_as_list(paths))
+            .option("pathGlobFilter", CSV_NAMES)
+            .text(literal_paths(paths))
             .select(
                 file_path().alias("path"),
                 F.col("_metadata.file_block_start").alias("start"),
@@ -148,7 +164,10 @@ def _unique(names: list[str]) -> list[str]:
 
 def _read_group(spark: SparkSession, header_line: str, files: list[str]) -> DataFrame:
     names = _unique(header_names(header_line))
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(CORRUPT, StringType())])
+    # Columns have a number as name: headers may hold names that differ in case only.
+    column = {n: f"c{k}" for k, n in enumerate(names)}
+    schema = StructType([StructField(c, StringType()) for c in column.values()] + [StructField(CORRUPT, StringType())])
+    paths = literal_paths(files)
     df = (
         spark.read.schema(schema)
         .option("header", "true")
@@ -159,32 +178,35 @@ def _read_group(spark: SparkSession, header_line: str, files: list[str]) -> Data
         .option("nullValue", NULL_MARKER)
         .option("multiLine", "false")
         .option("encoding", "UTF-8")
-        .csv(files)
+        .csv(paths)
     )
     extra = [n for n in names if n not in S.RECORD_FIELDS]
     extra_json = (
-        F.to_json(F.struct(*[F.col(f"`{n}`") for n in extra]), {"ignoreNullFields": "false"})
+        F.to_json(F.struct(*[F.col(column[n]).alias(n) for n in extra]), {"ignoreNullFields": "false"})
         if extra
         else F.lit(None).cast("string")
     )
     # Spark refuses a CSV scan whose only referenced column is the corrupt
     # record. Tying the corrupt text to the first header column (an empty
     # substring of it) keeps that column in every scan without changing the text.
-    first = F.col(f"`{names[0]}`")
+    first = F.col("c0")
     corrupt = F.concat(F.col(CORRUPT), F.coalesce(F.substring(first, 1, 0), F.lit("")))
-    return df.select(
-        *[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c) for c in S.RECORD_FIELDS],
+    records = df.select(
+        *[(F.col(column[c]) if c in names else F.lit(None).cast("string")).alias(c) for c in S.RECORD_FIELDS],
         corrupt.alias(CORRUPT),
         extra_json.alias(EXTRA),
         file_path().alias(S.SOURCE_PATH),
     )
+    # The CSV reader passes over blank lines; they are lines that are no records like any other.
+    blank = spark.read.text(paths).where(F.col("value").rlike(r"^[\x00-\x20]*$"))
+    return records.unionByName(blank.select(F.col("value").alias(CORRUPT), file_path().alias(S.SOURCE_PATH)), allowMissingColumns=True)
 
 
 def read_raw_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     headers: DataFrame | None = None,
-    header_method: str = "peek",
+    header_method: str = "auto",
 ) -> DataFrame:
     """Every line after each file's header, fields bound by header name, all text.
 
@@ -199,7 +221,7 @@ def read_raw_csv(
     # read; it arrives as plain rows, grouped by header here, so no task
     # ever builds a list of all files.
     groups: dict[str, list[str]] = {}
-    for r in hdr.select("header_line", "path").toLocalIterator():
+    for r in hdr.select("header_line", "path").collect():
         # An empty file has no header and holds no lines to read.
         if r["header_line"]:
             groups.setdefault(r["header_line"], []).append(r["path"])
@@ -243,7 +265,7 @@ def bronze_from_csv(
     paths: str | Sequence[str],
     ingested_at: dt.datetime | None = None,
     headers: DataFrame | None = None,
-    header_method: str = "peek",
+    header_method: str = "auto",
 ) -> DataFrame:
     """Bronze rows of the CSV files under `paths`: one row per line after each header."""
     return bronze_from_raw(read_raw_csv(spark, paths, headers, header_method), ingested_at)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesstrata import schema as S
-from salesstrata.sources.csv_files import bronze_from_csv
+from salesstrata.sources.csv_files import CSV_NAMES, bronze_from_csv, literal_paths
 from salesstrata.sources.records import load_time
 from salesstrata.streaming.batches import read_appended, write_batch
 
@@ -22,9 +22,9 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 
 # The file source ignores files older than this relative to the newest file
 # it has seen (7 days by default), which would skip a delivery landed late
-# with its original timestamp. Ten years keeps every such file; the price is
+# with its original timestamp. A century keeps every such file, also one dated 1970; the price is
 # a seen-file log that grows with the number of files (metadata only).
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "40000d"
 
 
 def landed_files(
@@ -34,12 +34,12 @@ def landed_files(
     return (
         spark.readStream.format("binaryFile")
         .schema(LISTING_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", CSV_NAMES)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
-        .load(landing)
+        .load(literal_paths(landing)[0])
         .select("path")
     )
 

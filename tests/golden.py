@@ -53,5 +53,5 @@ def write_csv(folder: str, name: str = "sales_20240107_0001.csv", lines=None, he
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, name)
     with open(path, "w", encoding="utf-8", newline="") as fh:
-        fh.write(header + "\n" + "\n".join(LINES if lines is None else lines) + "\n")
+        fh.writelines(line + "\n" for line in [header, *(LINES if lines is None else lines)])
     return path

@@ -96,6 +96,20 @@ def test_all_environments_are_isolated(spark, tmp_path):
     assert read_table(spark, Namespace("iso_dev", "s1"), S.BRONZE_TABLE).where(F.col("order_id") == "A4").count() == 1
 
 
+def test_missing_folder_stops_only_its_own_environment(spark, tmp_path):
+    golden.write_csv(str(tmp_path / "good"))
+    envs = spark.createDataFrame(
+        [("dev", "miss_dev", "s1", "nowhere"), ("prd", "miss_prd", "s1", "good")],
+        "env_name string, catalog_name string, schema_name string, landing_path string",
+    )
+    report = P.refresh_all_environments(
+        spark, envs, lambda e: str(tmp_path / e["landing_path"]), COMMENTS, lambda e: str(tmp_path / e["env_name"])
+    ).collect()
+    assert [(r["check_id"], r["passed"]) for r in report if r["env_name"] == "dev"] == [(0, False)]
+    assert all(r["passed"] for r in report if r["env_name"] == "prd")
+    assert len(report) == 6
+
+
 def test_quarantine_beside_silver(spark, tmp_path):
     landing = str(tmp_path / "landing")
     golden.write_csv(landing, lines=golden.LINES + ["broken,line"])
