@@ -40,9 +40,17 @@ class Grams:
     """Sorted codes with a slot table in front: most look-ups need no search."""
 
     def __init__(self, codes: np.ndarray, bits: int = 21):
-        self.codes, self.shift = codes, np.uint64(64 - bits)
-        self.slots = np.zeros(2**bits, np.int32)
-        self.slots[self.slot(codes)] = np.arange(len(codes), dtype=np.int32)
+        self.__setstate__((codes, bits))
+
+    def __getstate__(self) -> tuple[np.ndarray, int]:
+        """Only the codes travel to the tasks, which fill the slots again."""
+        return self.codes, self.bits
+
+    def __setstate__(self, state: tuple[np.ndarray, int]) -> None:
+        self.codes, self.bits = state
+        self.shift = np.uint64(64 - self.bits)
+        self.slots = np.zeros(2**self.bits, np.int32)
+        self.slots[self.slot(self.codes)] = np.arange(len(self.codes), dtype=np.int32)
 
     def slot(self, codes: np.ndarray) -> np.ndarray:
         return (codes * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
