@@ -55,7 +55,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-POWERS: dict[int, np.ndarray] = {}
+class LocalCache(dict):
+    """A dictionary that stays where it is: functions that use it travel without its content."""
+
+    def __reduce__(self):
+        return LocalCache, ()
+
+
+POWERS: dict[int, np.ndarray] = LocalCache()
 
 
 def powers_of(base: int, n: int) -> np.ndarray:
