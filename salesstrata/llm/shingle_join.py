@@ -241,7 +241,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     grouped = stored(sets.join(groups, "doc_id"))
     parts = grouped.groupBy("group").agg((F.sum(F.octet_length("shingles") / 8) / group_shingles + 1).cast("int").alias("parts"))
-    placed = grouped.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    # A group's few rows of `parts` are repeated for 32 slices of its sets, so that a large group meets them in many tasks.
+    parts = parts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    sliced = grouped.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(32)))
+    placed = sliced.join(parts, ["group", "slice"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     placed = placed.select("doc_id", "shingles", "group", "part", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
 
