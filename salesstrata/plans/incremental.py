@@ -27,15 +27,20 @@ NULL_ORDER_ID_TABLE = "silver_null_order_id"
 def merge_new_records(
     spark: SparkSession, ns: Namespace, new_bronze: DataFrame, delivery_key: str, comments: Comments | None = None
 ) -> DataFrame:
-    """Append a delivery's rows to silver and merge the grains they touch into gold.
+    """Append a delivery's rows to bronze and silver and merge the grains they touch into gold.
 
     `delivery_key` names the delivery (for example its cutoff or file set);
-    silver takes each key once, and gold is recomputed for the touched grains
-    only, so running the same delivery again leaves both tables as they are.
+    bronze and silver take each key once, and gold is recomputed for the touched
+    grains only, so running the same delivery again leaves all tables as they are.
+    Resume an interrupted refresh before merging into its tables.
     """
     comments = comments or Comments()
+    landed = append_segment(
+        spark, new_bronze.select(*S.BRONZE_SCHEMA.fieldNames()), ns, S.BRONZE_TABLE, delivery_key,
+        comments.tables.get(S.BRONZE_TABLE), comments.columns.get(S.BRONZE_TABLE, {}),
+    )
     segment = append_segment(
-        spark, silver(new_bronze), ns, S.SILVER_TABLE, delivery_key,
+        spark, silver(spark.table(landed)), ns, S.SILVER_TABLE, delivery_key,
         comments.tables.get(S.SILVER_TABLE), comments.columns.get(S.SILVER_TABLE, {}),
     )
     # The delivery's silver rows are read back from their segment, not typed again.

@@ -13,6 +13,7 @@ them is a retention decision left to the table owner.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -135,30 +136,31 @@ def append_segment(
     already present changes nothing. Returns the qualified name of the
     key's segment table (the existing one when the key was present), so
     callers can read back exactly the rows of this append.
-    A table first written by `replace_table` becomes the first segment.
+    A table first written by `replace_table` becomes the first segment and
+    keeps its properties, so a resumed refresh still counts it as finished.
     """
     qualified = ns.table(spark, name)
     props = table_properties(spark, qualified)
-    segments = [s for s in props.get(SEGMENTS_PROP, "").split(",") if s]
+    segments = json.loads(props.get(SEGMENTS_PROP, "[]"))
     if not segments and "salesstrata.version" in props:
-        segments = ["base=" + props["salesstrata.version"]]
-    for seg in segments:
-        key, table = seg.split("=", 1)
+        segments = [[None, props["salesstrata.version"]]]
+    for key, table in segments:
         if key == segment_key:
             return ns.table(spark, table)
     comments = dict(column_comments or {})
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     table = f"{name}__s{stamp}_{uuid.uuid4().hex[:8]}"
     with_comments(df, comments).write.format("parquet").mode("errorifexists").saveAsTable(ns.table(spark, table))
-    segments.append(f"{segment_key}={table}")
+    segments.append([segment_key, table])
     cols = ", ".join(f"{_q(c)} COMMENT {_lit(comments[c])}" if c in comments else _q(c) for c in df.columns)
     body = " UNION ALL ".join(
-        f"SELECT {', '.join(_q(c) for c in df.columns)} FROM {ns.table(spark, s.split('=', 1)[1])}" for s in segments
+        f"SELECT {', '.join(_q(c) for c in df.columns)} FROM {ns.table(spark, t)}" for _, t in segments
     )
+    kept = {k: v for k, v in props.items() if k.startswith("salesstrata.")} | {SEGMENTS_PROP: json.dumps(segments)}
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified} ({cols})"
         + (f" COMMENT {_lit(comment)}" if comment else "")
-        + f" TBLPROPERTIES ({_lit(SEGMENTS_PROP)} = {_lit(','.join(segments))})"
+        + " TBLPROPERTIES (" + ", ".join(f"{_lit(k)} = {_lit(v)}" for k, v in kept.items()) + ")"
         + f" AS {body}"
     )
     return ns.table(spark, table)

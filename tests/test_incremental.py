@@ -44,10 +44,12 @@ def test_merge_into_stored_tables(spark, small_dir, tmp_path):
     first = sorted(r[0] for r in recs.select("source_file").distinct().collect())[:2]
     old = records_as_bronze(recs.where(F.col("source_file").isin(first)))
     new = records_as_bronze(recs.where(~F.col("source_file").isin(first)))
+    replace_table(spark, old.select(*S.BRONZE_SCHEMA.fieldNames()), ns, S.BRONZE_TABLE)
     replace_table(spark, silver(old), ns, S.SILVER_TABLE)
     replace_table(spark, gold(silver(old)), ns, S.GOLD_TABLE)
-    I.merge_new_records(spark, ns, new, "rest")
-    merged = I.merge_new_records(spark, ns, new, "rest")  # the same delivery again
+    I.merge_new_records(spark, ns, new, "day=1,rest")
+    merged = I.merge_new_records(spark, ns, new, "day=1,rest")  # the same delivery again
+    assert read_layer(spark, ns, S.BRONZE_TABLE).count() == recs.count()
     assert read_layer(spark, ns, S.SILVER_TABLE).count() == recs.count()
     assert normalized(merged.collect()) == normalized(gold(_silver(spark, small_dir)).collect())
 
