@@ -2,6 +2,8 @@
 
     python -m salesstrata refresh --landing DIR --catalog C --schema S [--location DIR]
                                   [--comments PARQUET] [--resume] [--report-only]
+    python -m salesstrata refresh-environment NAME --environments PARQUET [--landing-root DIR]
+                                  [--location DIR] [--comments PARQUET] [--resume] [--report-only]
     python -m salesstrata stream --landing DIR --out DIR --checkpoint DIR
                                  [--files-per-batch N] [--every "5 minutes"]
     python -m salesstrata report NAME --tables DIR [--output DIR]
@@ -35,10 +37,15 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--landing", required=True)
     r.add_argument("--catalog", required=True)
     r.add_argument("--schema", required=True)
-    r.add_argument("--location")
-    r.add_argument("--comments", help="Parquet table of table and column comments")
-    r.add_argument("--resume", action="store_true", help="keep layers finished for the same input")
-    r.add_argument("--report-only", action="store_true", help="print the gate report instead of failing")
+    e = sub.add_parser("refresh-environment", help="refresh an environment by its name")
+    e.add_argument("name")
+    e.add_argument("--environments", required=True, help="Parquet table of names, catalogs, schemas and landing folders")
+    e.add_argument("--landing-root", default="", help="folder that the landing paths of the table start from")
+    for p_refresh in (r, e):
+        p_refresh.add_argument("--location")
+        p_refresh.add_argument("--comments", help="Parquet table of table and column comments")
+        p_refresh.add_argument("--resume", action="store_true", help="keep layers finished for the same input")
+        p_refresh.add_argument("--report-only", action="store_true", help="print the gate report instead of failing")
     s = sub.add_parser("stream", help="keep bronze, silver and gold current as files land")
     s.add_argument("--landing", required=True)
     s.add_argument("--out", required=True)
@@ -55,15 +62,20 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"salesstrata-{args.command}").getOrCreate()
-    if args.command == "refresh":
+    if args.command in ("refresh", "refresh-environment"):
         comments = (
             pipeline.Comments.from_frame(spark.read.parquet(args.comments)) if args.comments else pipeline.Comments()
         )
-        ns = Namespace(args.catalog, args.schema)
+        options = {"location": args.location, "resume": args.resume, "fail": not args.report_only}
         try:
-            report = pipeline.refresh_environment(
-                spark, args.landing, ns, comments, args.location, resume=args.resume, fail=not args.report_only
-            )
+            if args.command == "refresh":
+                ns = Namespace(args.catalog, args.schema)
+                report = pipeline.refresh_environment(spark, args.landing, ns, comments, **options)
+            else:
+                environments = spark.read.parquet(args.environments)
+                report = pipeline.refresh_named_environment(
+                    spark, args.name, environments, comments, args.landing_root, **options
+                )
         except GateFailure as e:
             e.report.show(truncate=False)
             print(e, file=sys.stderr)

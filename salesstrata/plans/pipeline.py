@@ -159,6 +159,22 @@ def refresh_environment(
     return report
 
 
+def refresh_named_environment(
+    spark: SparkSession, name: str, environments: DataFrame, comments: Comments, landing_root: str = "", **options
+) -> DataFrame:
+    """Refresh the environment called `name` in the table `environments`; there is no default.
+
+    Its row gives catalog, schema and landing folder (below `landing_root`, if
+    given). `options` go to `refresh_environment`. A name that the table lacks, or
+    has more than once, raises ValueError before anything is read or written.
+    """
+    rows = environments.where(F.col("env_name") == name).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"{'no' if not rows else 'more than one'} environment is called {name!r}")
+    ns = Namespace(rows[0]["catalog_name"], rows[0]["schema_name"])
+    return refresh_environment(spark, landing_root + rows[0]["landing_path"], ns, comments, **options)
+
+
 def refresh_all_environments(
     spark: SparkSession,
     environments: DataFrame,

@@ -158,3 +158,32 @@ def test_empty_landing_folder_fails_check_one(spark, tmp_path):
         P.refresh_environment(spark, str(landing), ns, COMMENTS, str(tmp_path / "wh"))
     assert e.value.check_id == 1 and e.value.failed == [1, 3, 4]
     assert read_table(spark, ns, S.BRONZE_TABLE).count() == 0
+
+
+def test_resume_keeps_merged_rows(spark, tmp_path):
+    from salesstrata.plans import incremental as I
+
+    landing, late = str(tmp_path / "landing"), str(tmp_path / "late")
+    golden.write_csv(landing)
+    golden.write_csv(late, "late.csv", lines=golden.LINES[:1])
+    ns = Namespace("pipe", "k" + uuid.uuid4().hex[:8])
+    P.refresh_environment(spark, landing, ns, COMMENTS, str(tmp_path / "wh"))
+    rows = read_table(spark, ns, S.SILVER_TABLE).count()
+    I.merge_new_records(spark, ns, P.bronze_from_csv(spark, late, P.load_time()), "late.csv")
+    assert all(r["passed"] for r in P.gate_report(spark, ns).collect())
+    assert all(r["passed"] for r in P.refresh_environment(spark, landing, ns, COMMENTS, resume=True).collect())
+    assert read_table(spark, ns, S.SILVER_TABLE).count() == rows + 1
+
+
+def test_environment_by_name(spark, tmp_path):
+    golden.write_csv(str(tmp_path / "in"))
+    schema = "n" + uuid.uuid4().hex[:8]
+    envs = spark.createDataFrame(
+        [("dev", "byname", schema, "/missing"), ("prd", "byname", schema, "/in"), ("twice", "a", "b", "/in"), ("twice", "a", "b", "/in")],
+        "env_name string, catalog_name string, schema_name string, landing_path string",
+    )
+    report = P.refresh_named_environment(spark, "prd", envs, COMMENTS, str(tmp_path), location=str(tmp_path / "wh"))
+    assert all(r["passed"] for r in report.collect())
+    for name in ("PRD", "", "twice"):
+        with pytest.raises(ValueError):
+            P.refresh_named_environment(spark, name, envs, COMMENTS, str(tmp_path))
