@@ -187,14 +187,15 @@ def rows_per_source_file(records: DataFrame, malformed: DataFrame, files: DataFr
 
 def duplicate_order_ids(records: DataFrame) -> DataFrame:
     """Raw order ids held by two or more records, with versions and files spanned."""
-    others = [c for c in S.RECORD_FIELDS if c != "order_id"]
+    others = F.struct(*[c for c in S.RECORD_FIELDS if c != "order_id"])
+    # JSON with its NULLs tells any two versions apart; only its digest is shuffled, not the texts.
+    version = F.unhex(F.sha2(F.to_json(others, {"ignoreNullFields": "false"}), 256))
     return (
         records.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("record_count"),
-            # A struct is never NULL, so NULL fields compare equal inside it.
-            F.count_distinct(F.struct(*others)).alias("version_count"),
+            F.count_distinct(version).alias("version_count"),
             F.count_distinct("source_file").alias("file_count"),
         )
         .where(F.col("record_count") >= 2)

@@ -95,10 +95,12 @@ def consecutive_pairs(
         F.spark_partition_id().cast("long").alias("pid"), "group_key", "value"
     )
     parts = ranged.mapInPandas(_pair_counter(), _OUT)
-    # The per-partition output is tiny: aggregated pairs plus two boundary rows
-    # per partition. One window pass over it pairs each partition's last row
-    # with the next non-empty partition's first row.
+    # Pairs are summed over all partitions first, so the window below meets each
+    # distinct pair once, plus two boundary rows per partition. It pairs each
+    # partition's last row with the next non-empty partition's first row.
     is_edge = F.col("kind") != "pair"
+    edge_of = F.when(is_edge, F.col("pid")).alias("pid")
+    parts = parts.groupBy("kind", edge_of, "group_key", "from_value", "to_value").agg(F.sum("n").alias("n"))
     rank = F.when(F.col("kind") == "first", 0).when(F.col("kind") == "last", 1).otherwise(2)
     w = Window.partitionBy(is_edge).orderBy("pid", rank)
     stitch = (

@@ -51,7 +51,11 @@ def gold_summary_stream(
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         stored = read_latest(spark, gold_root, S.GOLD_SCHEMA, before=batch_id)
-        write_batch(upsert_groups(stored, updates), gold_root, batch_id)
+        updates = updates.persist()  # read more than once below; the state is to be updated once
+        try:
+            write_batch(upsert_groups(stored, updates), gold_root, batch_id)
+        finally:
+            updates.unpersist()
 
     return (
         running.writeStream.outputMode("update")
