@@ -7,6 +7,9 @@ fall into the same group. Rare shingles come first, or a common passage would jo
 documents. Each group becomes a prefix tree of ordered sets, in which
 every set is looked up: common beginnings are compared once, and a branch is left as soon as the
 shingles that remain can't reach the threshold.
+
+A large group is mostly near copies of one text. Its sets are first compared with that centre. Those
+that link with it are connected already, so only the others are looked up among all.
 """
 
 from __future__ import annotations
@@ -106,8 +109,13 @@ class PrefixTree:
         return found
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among the sets that connect all that are connected, one fewer than each has members."""
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def linked(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the sets `asked` marks and all sets, without those that close a circle."""
     universe, codes, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(universe), np.int64)
     rank[np.argsort(-often, kind="stable")] = np.arange(len(universe))  # frequent shingles first: longer common beginnings
@@ -119,8 +127,8 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
             root[k] = k = root[root[k]]
         return k
 
-    for k, values in enumerate(coded):
-        for other in tree.partners(values, len(universe), percent):
+    for k in np.flatnonzero(asked).tolist():
+        for other in tree.partners(coded[k], len(universe), percent):
             a, b = top(k), top(other)
             if a != b:
                 root[max(a, b)] = min(a, b)
@@ -128,13 +136,13 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_rows: int = 500, group_shingles: int = 500_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_rows: int = 500, group_shingles: int = 100_000) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, n_shingles and component_id.
 
     Two texts link if their sets share at least `percent` per cent of their joint shingles;
     component_id is the smallest doc_id reachable over links. Null, empty and blank texts have no
     shingles and stay alone, as do rows without a doc_id. A group of over `group_shingles` shingles
-    is split into parts, and each two parts are joined in a task of their own.
+    is split into parts of about that size. Each part meets only the sets that are not near the group's centre.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -208,17 +216,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
         order = np.argsort(answer["doc"], kind="stable")
         doc, first = np.unique(answer["doc"][order], return_index=True)
         parts = dict(zip(doc.tolist(), np.split(order, first[1:])))
-        out = []
+        out, common = [], []
         for one, values in zip(left.column("doc_id").to_pylist(), left.column("shingles").to_pylist()):
             values = np.frombuffer(values, np.uint64)
             often, part = np.ones(len(values), np.int64), parts.get(one, order[:0])
             often[np.searchsorted(values, answer["shingle"][part])] = answer["often"][part]
             out.append(values[np.lexsort((values, often))].tobytes())
-        return pa.table({"doc_id": left.column("doc_id"), "shingles": pa.array(out, pa.binary())})
+            common.append(float(often.mean()))
+        return pa.table({"doc_id": left.column("doc_id"), "shingles": pa.array(out, pa.binary()), "common": pa.array(common, pa.float64())})
 
     placed_sets = sets.select("doc_id", "shingles", block_of)
     often = placed_sets.mapInArrow(scatter_sets, schema_of("bucket", entries)).repartition(tasks, "bucket").mapInArrow(count_texts, "block int, shingle binary, doc binary, often binary")
-    sets = stored(placed_sets.groupBy("block").cogroup(often.groupBy("block")).applyInArrow(rare_first, "doc_id long, shingles binary"))
+    sets = stored(placed_sets.groupBy("block").cogroup(often.groupBy("block")).applyInArrow(rare_first, "doc_id long, shingles binary, common double"))
 
     def first_shingles(batches):
         for batch in batches:
@@ -239,21 +248,43 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
 
     near = sets.mapInArrow(first_shingles, "bucket int, shingle binary, doc binary").repartition(tasks, "bucket").mapInArrow(to_smallest, "a long, b long")
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    grouped = stored(sets.join(groups, "doc_id"))
-    parts = grouped.groupBy("group").agg((F.sum(F.octet_length("shingles") / 8) / group_shingles + 1).cast("int").alias("parts"))
-    # A group's few rows of `parts` are repeated for 32 slices of its sets, so that a large group meets them in many tasks.
-    parts = parts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(31))))
-    sliced = grouped.withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(32)))
-    placed = sliced.join(parts, ["group", "slice"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    placed = placed.select("doc_id", "shingles", "group", "part", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    # What is known of a large group is repeated for 32 slices of its sets, so that they meet it in many tasks.
+    each_slice = F.explode(F.sequence(F.lit(0), F.lit(31)))
+    grouped = stored(sets.join(groups, "doc_id").withColumn("slice", F.pmod(F.hash("doc_id"), F.lit(32))))
+    parts_needed = F.ceil(F.sum(F.octet_length("shingles") / 8) / group_shingles).cast("int")
+    # The centre is the set whose shingles are the most common ones: a copy's changes are rare.
+    centre = F.max(F.struct("common", "doc_id"))["doc_id"]
+    large = stored(grouped.groupBy("group").agg(parts_needed.alias("parts"), centre.alias("centre")).where("parts > 1"))
+    centres = grouped.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("middle"))
+    large = large.join(centres, "centre").withColumn("slice", each_slice)
+
+    def compare_with_centre(batches):
+        for batch in batches:
+            pairs = zip(batch.column("shingles").to_pylist(), batch.column("middle").to_pylist())
+            near = [similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in pairs]
+            yield batch.drop_columns(["middle"]).append_column("near", pa.array(near, pa.bool_()))
+
+    compared = grouped.join(large, ["group", "slice"]).select("group", "slice", "doc_id", "shingles", "parts", "centre", "middle")
+    compared = stored(compared.mapInArrow(compare_with_centre, "group long, slice int, doc_id long, shingles binary, parts int, centre long, near boolean"))
+    others = compared.where("NOT near").groupBy("group").agg(parts_needed.alias("other_parts")).withColumn("slice", each_slice)
+    left = compared.join(others, ["group", "slice"])  # a group whose sets are all near its centre is done
+
+    def place(part: str, other: str, asked: bool) -> list:
+        return ["group", F.expr(part).alias("part"), F.expr(other).alias("other"), "doc_id", "shingles", F.lit(asked).alias("asked")]
+
+    part, other = "CAST(pmod(xxhash64(doc_id), parts) AS INT)", "CAST(pmod(xxhash64(doc_id, 1), other_parts) AS INT)"
+    small = grouped.join(large.select("group", "slice"), ["group", "slice"], "left_anti")
+    placed = small.select(*place("0", "0", True))
+    placed = placed.unionByName(left.select(*place(part, "explode(sequence(0, other_parts - 1))", False)))
+    placed = placed.unionByName(left.where("NOT near").select(*place("explode(sequence(0, parts - 1))", other, True)))
 
     def join_group(table: pa.Table) -> pa.Table:
-        each = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        links = linked(table.column("doc_id").to_numpy(), each, percent) if len(each) > 1 else []
+        each, asked = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], table.column("asked").to_numpy()
+        links = linked(table.column("doc_id").to_numpy(), each, asked, percent) if len(each) > 1 and asked.any() else []
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    links = placed.groupBy("group", "low", "high").applyInArrow(join_group, "a long, b long")
+    links = placed.groupBy("group", "part", "other").applyInArrow(join_group, "a long, b long")
+    links = links.unionByName(compared.where("near").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))
     component = connected_components(links).withColumnRenamed("node", "doc_id")
     named = texts.join(component, "doc_id", "left").select("n", "a", "b", F.coalesce("component", "doc_id").alias("component"))
     result = signed.join(named, ["n", "a", "b"], "left")

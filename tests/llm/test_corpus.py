@@ -56,8 +56,10 @@ def word_list(text) -> list[bytes]:
 
 
 def test_near_duplicates_equal_all_pairs(spark):
+    chain = prose(130).split()  # each part is near the next one only, so most are far from any centre
+    texts = TEXTS + [" ".join(chain[k : k + 60]) for k in range(0, 70, 5)]
     sets = []
-    for text in TEXTS:
+    for text in texts:
         w = word_list(text)
         sets.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
     root = list(range(len(sets)))
@@ -66,10 +68,10 @@ def test_near_duplicates_equal_all_pairs(spark):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 x, y = root[a], root[b]
                 root = [min(x, y) if r in (x, y) else r for r in root]
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicates(table(spark)).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicates(table(spark, texts)).collect()}
     assert found.pop(None)[1] is None
     assert found == {k: (len(s), root[k]) for k, s in enumerate(sets)}
-    parts = shingle_join.near_duplicates(table(spark), group_shingles=100)  # groups in many parts
+    parts = shingle_join.near_duplicates(table(spark, texts), group_shingles=100)  # groups in many parts
     assert {r["doc_id"]: r["component_id"] for r in parts.collect() if r["doc_id"] is not None} == dict(enumerate(root))
     assert shingle_join.near_duplicates(table(spark, [])).count() == 0
 
