@@ -256,7 +256,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
     centre = F.max(F.struct("common", "doc_id"))["doc_id"]
     large = stored(grouped.groupBy("group").agg(parts_needed.alias("parts"), centre.alias("centre")).where("parts > 1"))
     centres = grouped.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("middle"))
-    large = large.join(centres, "centre").withColumn("slice", each_slice)
+    # Stored, so that Spark knows its size: while it is small, the sets need no shuffle to meet it.
+    large = stored(large.join(centres, "centre")).withColumn("slice", each_slice)
 
     def compare_with_centre(batches):
         for batch in batches:
