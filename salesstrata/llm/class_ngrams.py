@@ -25,6 +25,7 @@ from salesstrata.llm.texts import slices, words
 
 END = np.uint64(2**64 - 1)
 BLOCK = {"docs": np.int64, "held_out": np.uint8, "lengths": np.uint32, "vocabulary": np.uint64, "codes": np.uint32}
+QUESTION = {"word": np.uint64, "n": np.uint32, "sides": np.uint16, "side": np.uint16, "times": np.uint32}
 
 
 def exchange(bigrams: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
@@ -95,6 +96,21 @@ def read_block(row: dict) -> tuple[np.ndarray, ...]:
     return *arrays, np.repeat(arrays[1] == 0, arrays[2])
 
 
+def neighbour_sums(codes: np.ndarray, kind: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often words of each class stand before and after each word of a block.
+
+    `codes` are its training tokens, `kind` the class of each word (`classes` if it has none yet), the
+    end last. Returns the filled cells of a table with a row per word (classes before, then classes
+    after) and their counts, so a word takes one row at most, however often it occurs.
+    """
+    tokens, end = kind[codes].astype(np.int64), kind[-1:].astype(np.int64)
+    before, after = np.concatenate((end, tokens))[:-1], np.concatenate((tokens, end))[1:]
+    row = codes.astype(np.int64) * 2 * classes
+    sums = np.bincount(np.concatenate(((row + before)[before < classes], (row + classes + after)[after < classes])))
+    cells = np.flatnonzero(sums)
+    return cells, sums[cells]
+
+
 def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing: float = 5.0) -> DataFrame:
     """log10 probability of each row of `docs` (doc_id, text, held_out), learned from the others.
 
@@ -156,35 +172,27 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
     group = np.append(exchange(bigrams, classes), classes)  # the last: words outside the core
     member = np.eye(classes)[group[:size]]
     steps = member.T @ bigrams @ member + 0.1
-    after = np.vstack((np.log(steps / steps.sum(axis=1, keepdims=True)), np.zeros(classes)))
-    before = np.vstack((np.log(steps / steps.sum(axis=0)).T, np.zeros(classes)))
-    # How well each class explains a pair of neighbours; an unknown neighbour says nothing.
-    fit = (after[:, None] + before[None]).reshape(-1, classes) + np.log(steps.sum(axis=0) / steps.sum())
+    # How well each class explains a neighbour before (first rows) or after; an unknown neighbour says nothing.
+    fit = np.vstack((np.log(steps / steps.sum(axis=1, keepdims=True)), np.log(steps / steps.sum(axis=0)).T))
+    prior = np.log(steps.sum(axis=0) / steps.sum())
 
     def ask_classes(batches):
         for row in (r for batch in batches for r in batch.to_pylist()):
             *_, vocabulary, codes, taught = read_block(row)
-            kind = group[find(frequent, vocabulary)][codes]
-            end = group[size - 1]
-            around = np.concatenate(([end], kind[:-1])) * (classes + 1) + np.concatenate((kind[1:], [end]))
-            order = np.argsort(codes[taught], kind="stable")
-            n = np.bincount(codes[taught], minlength=len(vocabulary))
+            cells, times = neighbour_sums(codes[taught], group[find(frequent, vocabulary)], classes)
             place = np.arange(len(vocabulary) + 1)
-            columns = {"word": (vocabulary, place), "n": (n.astype(np.uint32), place), "around": (around[taught][order].astype(np.uint16), np.concatenate(([0], np.cumsum(n))))}
+            ends = np.searchsorted(cells, place * 2 * classes)
+            columns = {"word": (vocabulary, place), "n": (np.bincount(codes[taught], minlength=len(vocabulary)).astype(np.uint32), place)}
+            columns |= {"sides": (np.diff(ends).astype(np.uint16), place), "side": ((cells % (2 * classes)).astype(np.uint16), ends), "times": (times.astype(np.uint32), ends)}
             yield by_bucket(row, columns)
 
     def classify(batches):
         rows = [r for batch in batches for r in batch.to_pylist()]
-        found = {name: np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in {"word": np.uint64, "n": np.uint32}.items()}
+        found = {name: np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in QUESTION.items()}
         word, number, n = summed(found)
-        likelihood, at = np.zeros((len(word), classes)), 0
-        for row in rows:
-            each = np.frombuffer(row["n"], np.uint32)
-            seen = np.flatnonzero(each)
-            if len(seen):
-                starts = (np.cumsum(each) - each)[seen].astype(np.int64)
-                likelihood[number[at + seen]] += np.add.reduceat(fit[np.frombuffer(row["around"], np.uint16)], starts, axis=0)
-            at += len(each)
+        cells = np.repeat(number, found["sides"]) * 2 * classes + found["side"]
+        sums = np.bincount(cells, found["times"], minlength=len(word) * 2 * classes).reshape(-1, 2 * classes)
+        likelihood = sums @ fit + n[:, None] * prior
         kind = group[find(frequent, word)]
         kind = np.where(kind < classes, kind, likelihood.argmax(axis=1)).astype(np.uint8)
         at = 0
@@ -193,7 +201,7 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
             at += len(part)
             yield pa.RecordBatch.from_pydict({"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "n": [n[part].tobytes()], "kind": [kind[part].tobytes()]})
 
-    asked = blocks.mapInArrow(ask_classes, "bucket int, block long, word binary, n binary, around binary").repartition(tasks, "bucket")
+    asked = blocks.mapInArrow(ask_classes, "bucket int, block long, " + ", ".join(f"{name} binary" for name in QUESTION)).repartition(tasks, "bucket")
     answers = stored(asked.mapInArrow(classify, "block long, bucket int, n binary, kind binary"))
 
     def answered(left: pa.Table, right: pa.Table) -> tuple:

@@ -234,6 +234,16 @@ def test_class_scores_beat_single_words(spark):
     assert class_ngrams.score_texts(docs.limit(0)).count() == 0
 
 
+def test_a_common_word_takes_one_row_of_neighbour_classes():
+    codes = np.random.RandomState(4).choice(6, 30_000, p=[0.9, 0.02, 0.02, 0.02, 0.02, 0.02])
+    kind = np.array([0, 1, 2, 3, 1, 2])  # class 3 stands for unknown
+    cells, times = class_ngrams.neighbour_sums(codes, kind, 3)
+    expected = collections.Counter()
+    for before, word, after in zip([5, *codes], codes, [*codes[1:], 5]):
+        expected.update(word * 6 + shift + kind[w] for shift, w in ((0, before), (3, after)) if kind[w] < 3)
+    assert dict(zip(cells.tolist(), times.tolist())) == expected and len(cells) <= 6 * 6
+
+
 def test_encoder_falls_back_to_the_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
