@@ -1,10 +1,10 @@
 """Scores of texts under a class-based bigram model (Brown et al.).
 
 Every word belongs to one class. A word's probability is that of its class after the class before
-it, times its share of its class. Exchange clustering moves the most frequent words between classes
-as long as the likelihood of their bigrams grows; every other word then joins the class that best
-explains the neighbours it has in the whole training text. Words seen once stand for unseen
-ones: their weight in each class is what a new word may have.
+it, times its share of its class. Exchange clustering of the most frequent words gives the first
+classes. Then every word of the vocabulary joins the class that best explains the neighbours it has in
+the whole training text, again and again, as long as the likelihood grows. Words seen once stand for
+unseen ones: their weight in each class is what a new word may have.
 
 Texts are cut into blocks of numbered words. Questions about words go to the task that owns
 their range of hashes, and the answers come back to each block, so no machine holds the vocabulary.
@@ -25,7 +25,7 @@ from salesstrata.llm.texts import slices, words
 
 END = np.uint64(2**64 - 1)
 BLOCK = {"docs": np.int64, "held_out": np.uint8, "lengths": np.uint32, "vocabulary": np.uint64, "codes": np.uint32}
-QUESTION = {"word": np.uint64, "n": np.uint32, "sides": np.uint16, "side": np.uint16, "times": np.uint32}
+QUESTION = {"word": np.uint64, "n": np.uint32, "kind": np.uint8, "sides": np.uint16, "side": np.uint16, "times": np.uint32}
 
 
 def exchange(bigrams: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
@@ -67,6 +67,12 @@ def exchange(bigrams: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
     return group
 
 
+def information(table: np.ndarray) -> float:
+    """What a token's class tells about the next one, in nats: the part of the likelihood that classes decide."""
+    entropy = lambda n: (n * np.log(np.maximum(n, 1))).sum()
+    return float(entropy(table) - entropy(table.sum(axis=0)) - entropy(table.sum(axis=1)) + entropy(table.sum())) / max(table.sum(), 1)
+
+
 def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Position of each value in the sorted array `known`, or its length where it is missing."""
     at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
@@ -111,13 +117,13 @@ def neighbour_sums(codes: np.ndarray, kind: np.ndarray, classes: int) -> tuple[n
     return cells, sums[cells]
 
 
-def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing: float = 5.0) -> DataFrame:
+def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing: float = 5.0, least_growth: float = 0.01) -> DataFrame:
     """log10 probability of each row of `docs` (doc_id, text, held_out), learned from the others.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (of a unigram model that adds one to each count) and score. Null and
     empty texts are an end alone. Unseen words count as one more word. The `core` most frequent words are
-    clustered by exchange.
+    clustered first; then all words change classes until two passes add less than `least_growth` nats a token.
     """
     blocks = stored(blocks_of(docs))
     buckets = blocks.count()
@@ -171,50 +177,88 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
     bigrams = bigrams.reshape(size + 1, size)[:size]
     group = np.append(exchange(bigrams, classes), classes)  # the last: words outside the core
     member = np.eye(classes)[group[:size]]
-    steps = member.T @ bigrams @ member + 0.1
-    # How well each class explains a neighbour before (first rows) or after; an unknown neighbour says nothing.
-    fit = np.vstack((np.log(steps / steps.sum(axis=1, keepdims=True)), np.log(steps / steps.sum(axis=0)).T))
-    prior = np.log(steps.sum(axis=0) / steps.sum())
-
-    def ask_classes(batches):
+    table = member.T @ bigrams @ member
+
+    def question(row: dict, kind: np.ndarray) -> pa.RecordBatch:
+        """The words of a block with their classes and those of their neighbours."""
+        *_, vocabulary, codes, taught = read_block(row)
+        cells, times = neighbour_sums(codes[taught], kind, classes)
+        place = np.arange(len(vocabulary) + 1)
+        ends = np.searchsorted(cells, place * 2 * classes)
+        columns = {"word": (vocabulary, place), "n": (np.bincount(codes[taught], minlength=len(vocabulary)).astype(np.uint32), place), "kind": (kind.astype(np.uint8), place)}
+        columns |= {"sides": (np.diff(ends).astype(np.uint16), place), "side": ((cells % (2 * classes)).astype(np.uint16), ends), "times": (times.astype(np.uint32), ends)}
+        return by_bucket(row, columns)
+
+    def ask_first(batches):
         for row in (r for batch in batches for r in batch.to_pylist()):
-            *_, vocabulary, codes, taught = read_block(row)
-            cells, times = neighbour_sums(codes[taught], group[find(frequent, vocabulary)], classes)
-            place = np.arange(len(vocabulary) + 1)
-            ends = np.searchsorted(cells, place * 2 * classes)
-            columns = {"word": (vocabulary, place), "n": (np.bincount(codes[taught], minlength=len(vocabulary)).astype(np.uint32), place)}
-            columns |= {"sides": (np.diff(ends).astype(np.uint16), place), "side": ((cells % (2 * classes)).astype(np.uint16), ends), "times": (times.astype(np.uint32), ends)}
-            yield by_bucket(row, columns)
-
-    def classify(batches):
-        rows = [r for batch in batches for r in batch.to_pylist()]
-        found = {name: np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in QUESTION.items()}
-        word, number, n = summed(found)
-        cells = np.repeat(number, found["sides"]) * 2 * classes + found["side"]
-        sums = np.bincount(cells, found["times"], minlength=len(word) * 2 * classes).reshape(-1, 2 * classes)
-        likelihood = sums @ fit + n[:, None] * prior
-        kind = group[find(frequent, word)]
-        kind = np.where(kind < classes, kind, likelihood.argmax(axis=1)).astype(np.uint8)
-        at = 0
-        for row in rows:
-            part = number[at : at + len(row["word"]) // 8]
-            at += len(part)
-            yield pa.RecordBatch.from_pydict({"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "n": [n[part].tobytes()], "kind": [kind[part].tobytes()]})
-
-    asked = blocks.mapInArrow(ask_classes, "bucket int, block long, " + ", ".join(f"{name} binary" for name in QUESTION)).repartition(tasks, "bucket")
-    answers = stored(asked.mapInArrow(classify, "block long, bucket int, n binary, kind binary"))
+            yield question(row, group[find(frequent, np.frombuffer(row["vocabulary"], np.uint64))])
+
+    def told(right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Training count and class of each word of a block."""
+        right = right.sort_by("bucket")
+        return tuple(np.frombuffer(b"".join(right.column(name).to_pylist()), t) for name, t in (("n", np.int64), ("kind", np.uint8)))
+
+    def ask_again(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([question(left.to_pylist()[0], told(right)[1])])
+
+    def classify(table: np.ndarray, turn: int):
+        """New classes for words without one, then for all words, then for either half in turn.
+
+        If all words always moved at once, neighbours would chase each other without end.
+        """
+        steps = table + 0.1
+        close = np.log(steps * steps.sum() / np.outer(steps.sum(axis=1), steps.sum(axis=0)))
+        fit = np.vstack((close, close.T))  # how well each class explains a neighbour before (first rows) or after
+
+        def answer(batches):
+            rows = [r for batch in batches for r in batch.to_pylist()]
+            found = {name: np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in QUESTION.items()}
+            word, number, n = summed(found)
+            old = np.zeros(len(word), np.int64)
+            old[number] = found["kind"]
+            cells = np.repeat(number, found["sides"]) * 2 * classes + found["side"]
+            sums = np.bincount(cells, found["times"], minlength=len(word) * 2 * classes).reshape(-1, 2 * classes)
+            free = (old == classes) | (turn == 1) | ((turn > 1) & (word % np.uint64(2) == turn % 2))
+            kind = np.where(free, (sums @ fit).argmax(axis=1), old)
+            # The table of class pairs follows the moves; only pairs of words that both moved are counted by their old classes.
+            before, after = sums[:, :classes], sums[:, classes:]
+            was, now = (np.eye(classes + 1)[k][:, :classes] for k in (old, kind))
+            pairs = (before.T @ (now - was) + now.T @ after).ravel().astype(np.int64)
+            kind, at = kind.astype(np.uint8), 0
+            for row in rows:
+                part = number[at : at + len(row["word"]) // 8]
+                yield pa.RecordBatch.from_pydict(
+                    {"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "n": [n[part].tobytes()], "kind": [kind[part].tobytes()], "pairs": pa.array([None if at else pairs], pa.list_(pa.int64()))}
+                )
+                at += len(part)
+
+        return answer
+
+    def together(function, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.drop("pairs").groupBy("block")).applyInArrow(function, schema)
+
+    asked_schema = "bucket int, block long, " + ", ".join(f"{name} binary" for name in QUESTION)
+    asked, grown = blocks.mapInArrow(ask_first, asked_schema), []
+    while len(grown) < 4 or grown[-1] >= grown[-3] + least_growth:
+        answers = stored(asked.repartition(tasks, "bucket").mapInArrow(classify(table, len(grown)), "block long, bucket int, n binary, kind binary, pairs array<long>"))
+        table = np.zeros(classes**2)
+        for cell, n in answers.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
+            table[cell] = max(n, 0)
+        table = table.reshape(classes, classes)
+        grown.append(information(table))
+        asked = together(ask_again, asked_schema)
 
     def answered(left: pa.Table, right: pa.Table) -> tuple:
         """A block's arrays with the training count and class of each token, and the class before it."""
-        right = right.sort_by("bucket")
-        n, kind = (np.frombuffer(b"".join(right.column(name).to_pylist()), t) for name, t in (("n", np.int64), ("kind", np.uint8)))
+        n, kind = told(right)
         row = left.to_pylist()[0]
         ids, held_out, lengths, _, codes, taught = read_block(row)
+        end = int(kind[-1])
         n, kind = n[codes], kind[codes].astype(np.int64)
         last = np.maximum.accumulate(np.where(n > 0, np.arange(1, len(n) + 1), 0))  # an unseen word leaves the class as it was
-        previous = np.concatenate(([group[size - 1]], kind))[np.concatenate(([0], last[:-1]))]
+        previous = np.concatenate(([end], kind))[np.concatenate(([0], last[:-1]))]
         starts = np.cumsum(lengths.astype(np.int64)) - lengths
-        previous[starts] = group[size - 1]
+        previous[starts] = end
         return row, ids, held_out, lengths, taught, n, kind, previous, starts
 
     def count_steps(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -223,9 +267,6 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
         once = np.bincount(kind[taught & (n == 1)], minlength=classes)
         return pa.table({"cell": np.arange(len(cells) + classes), "n": np.append(cells, once)})
 
-    def together(function, schema: str) -> DataFrame:
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
-
     cells = np.zeros(classes**2 + classes)
     for row in stored(together(count_steps, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).collect():
         cells[row["cell"]] = row["n"]

@@ -234,6 +234,15 @@ def test_class_scores_beat_single_words(spark):
     assert class_ngrams.score_texts(docs.limit(0)).count() == 0
 
 
+def test_words_outside_the_core_are_clustered_by_each_other(spark):
+    draw = lambda side: f"{side}{random.randrange(5) if random.random() < 0.05 else random.randrange(5, 600)}"
+    texts = [" ".join(draw("ab"[k % 2]) for k in range(40)) for _ in range(600)]  # many words never meet one of the ten common ones
+    docs = spark.createDataFrame([(k, t, k % 5 == 0) for k, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    scored = class_ngrams.score_texts(docs, classes=4, core=10).where("held_out")
+    gain = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.2
+
+
 def test_a_common_word_takes_one_row_of_neighbour_classes():
     codes = np.random.RandomState(4).choice(6, 30_000, p=[0.9, 0.02, 0.02, 0.02, 0.02, 0.02])
     kind = np.array([0, 1, 2, 3, 1, 2])  # class 3 stands for unknown
