@@ -16,8 +16,13 @@ from salesstrata.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without a letter go."""
+    """Documents whose language can be told; null texts and texts without a letter go.
+
+    Where no document names its language there is nothing to learn from, and only those texts go.
+    """
     model = language_id.fit(docs)
+    if model is None:
+        return docs.where(language_id.lettered())
     return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

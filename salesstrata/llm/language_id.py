@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,6 +150,11 @@ def fit(docs: DataFrame, max_order: int = 3, sample_bytes: int = 4_000_000) -> C
     return ContextTrees(counts.groupBy("lang", "depth", "code").agg(F.sum("n").alias("n")).toPandas(), max_order)
 
 
+def lettered() -> Column:
+    """Whether `text` holds a letter; false for null."""
+    return F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
     """`docs` (text and any other columns) with `lang_pred` and `score`.
 
@@ -159,7 +164,6 @@ def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
     schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     names = [f.name for f in kept]
-    lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
     if model is None:
         return docs.select(*names, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
@@ -175,4 +179,4 @@ def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
                 names=schema.names,
             )
 
-    return docs.select(*names, lettered.alias("_lettered")).mapInArrow(predict, schema)
+    return docs.select(*names, lettered().alias("_lettered")).mapInArrow(predict, schema)

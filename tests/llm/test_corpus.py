@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesstrata.llm import class_ngrams, decontamination, inner_products, language_id, packing
 from salesstrata.llm import repeated_text, shingle_join, token_counts, toxicity, warc_archive
 from salesstrata.llm.components import connected_components
@@ -197,6 +198,12 @@ def test_languages_held_out(spark):
     assert language_id.fit(docs.where("lang = 'zz'")) is None
 
 
+def test_a_corpus_without_language_labels_is_kept(spark):
+    docs = spark.createDataFrame([(1, "one two", None), (2, "é", None), (3, "12 34", None), (4, "", None), (5, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2}
+
+
 def test_code_lengths_add_up_to_one():
     codes, _ = language_id.gram_codes(pa.array(["abracadabra"]), 1)
     rows = [("x", d, int(c), 1) for d in (0, 1) for c in codes & np.uint64(256 ** (d + 1) - 1)]
