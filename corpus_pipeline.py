@@ -35,11 +35,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the 50-byte strings of earlier documents.
 
-    Characters of which only some bytes are left go with them; n_chars follows the text.
+    Characters that lose some of their bytes go as a whole; n_chars follows the text.
     """
-    left = repeated_text.remove_repeats(docs)
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    left = left.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
+    left = repeated_text.remove_repeats(docs, whole_characters=True)
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
 
 

@@ -61,14 +61,15 @@ def earlier_runs(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return repeated, kind
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 1_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 1_000_000, whole_characters: bool = False) -> DataFrame:
     """`docs` (doc_id, text and any other columns) with what is left of each text.
 
     Every byte goes that is covered by a `length`-byte string which also starts in a document with a
     smaller doc_id; all strings are judged on the texts as given. Adds `kept` (binary), `n_bytes`,
     `n_removed` and `n_spans` (maximal removed stretches). Null texts count as empty; rows
     without a doc_id stay whole and are no one's earlier copy; rows with the same doc_id count as
-    one document. Windows must be longer than `SHORT` bytes.
+    one document. Windows must be longer than `SHORT` bytes. With `whole_characters`, a UTF-8 character
+    of which any byte goes is removed as a whole.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
@@ -157,6 +158,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 1_000_0
                 np.add.at(change, start, 1)
                 np.add.at(change, end, -1)
         gone = np.cumsum(change[:-1]) > 0
+        if whole_characters and len(data):
+            first = (data & 0xC0) != 0x80
+            first[offsets[:-1][offsets[:-1] < len(data)]] = True
+            character = np.cumsum(first) - 1
+            gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[character]
         edges = np.concatenate(([0], np.cumsum(gone)))
         opens = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
         opens[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]

@@ -99,6 +99,13 @@ def test_repeats_equal_a_scan_of_all_windows(spark):
     assert repeated_text.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    shared = "\u00e9" + "x" * 60  # the second byte of é is also that of ĩ
+    docs = spark.createDataFrame([(1, shared, 61), (2, "a\ufffd \u0129" + "x" * 60 + " \ufffdb", 67)], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: (shared, 61), 2: ("a\ufffd  \ufffdb", 6)}
+
+
 def test_packing_is_gapless_and_exact(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
