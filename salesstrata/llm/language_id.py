@@ -124,16 +124,17 @@ def fit(docs: DataFrame, max_order: int = 3, sample_bytes: int = 4_000_000) -> C
     """Context trees of every non-null `lang` of `docs` (text, lang); None without any.
 
     Each language learns from whole texts, chosen by a hash of the text, of about `sample_bytes`
-    bytes in all, or from all of its texts if they are shorter.
+    bytes in all, or from all of its texts if they are shorter. The text with the smallest hash is
+    always among them, so a language of a few very long texts is learned too.
     """
     docs = docs.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()
+    place = F.pmod(F.xxhash64("text"), F.lit(10**6))
+    sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n"), F.min(place).alias("least")).collect()
     if not sizes:
         return None
     spark = docs.sparkSession
-    shares = spark.createDataFrame([(r["lang"], sample_bytes / r["n"]) for r in sizes], "lang string, share double")
-    chosen = docs.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < F.col("share") * 10**6)
-    seen = chosen if not chosen.isEmpty() else docs
+    shares = spark.createDataFrame([(r["lang"], sample_bytes / r["n"], r["least"]) for r in sizes], "lang string, share double, least long")
+    seen = docs.join(F.broadcast(shares), "lang").where((place < F.col("share") * 10**6) | (place == F.col("least")))
 
     def count(batches):
         for batch in slices(batches, most=2_000_000):

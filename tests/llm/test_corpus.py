@@ -205,6 +205,12 @@ def test_languages_held_out(spark):
     assert language_id.fit(docs.where("lang = 'zz'")) is None
 
 
+def test_a_language_of_few_long_texts_is_learned(spark):
+    rows = [("the thing", "aa")] * 5 + [(f"{k} " + "der ding " * 2000, "bb") for k in range(3)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), sample_bytes=100)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_a_corpus_without_language_labels_is_kept(spark):
     docs = spark.createDataFrame([(1, "one two", None), (2, "é", None), (3, "12 34", None), (4, "", None), (5, None, None)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
