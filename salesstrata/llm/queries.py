@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesstrata.llm import class_ngrams, decontamination, inner_products, language_id, packing, repeated_text, shingle_join, token_counts, toxicity, warc_archive
+from salesstrata.llm import class_ngrams, decontamination, inner_products, language_id, packing, recompression, repeated_text, shingle_join, token_counts, toxicity, warc_archive
 from salesstrata.llm.storage import shared_folder
 
 
@@ -75,6 +75,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_word_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word sequences of earlier documents."""
+    left = recompression.remove_repeats(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document it is connected with over near-duplicates."""
     return shingle_join.near_duplicates(table(spark, tables_dir, "documents"))
