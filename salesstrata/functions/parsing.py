@@ -59,3 +59,10 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     NULL when the text is not a plain decimal number or overflows the type.
     """
     return F.regexp_extract(strip_blanks(c), DECIMAL_TEXT, 1).try_cast(f"decimal({precision},{scale})")
+
+
+def or_fail(parsed: Column, raw: Column | str, wanted: str) -> Column:
+    """`parsed`, but text that could not be read as `wanted` stops the job; NULL stays NULL."""
+    text = _col(raw)
+    message = F.concat(F.lit(f"not {wanted}: '"), text, F.lit("'"))
+    return F.when(parsed.isNull() & text.isNotNull(), F.raise_error(message)).otherwise(parsed)

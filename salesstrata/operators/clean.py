@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesstrata.functions.parsing import (
+    or_fail,
     parse_date,
     parse_decimal,
     parse_int,
@@ -15,11 +16,11 @@ from salesstrata.functions.parsing import (
 )
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast text columns leniently to 'date', 'int' or 'decimal(p,s)'.
+def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Cast text columns to 'date', 'int' or 'decimal(p,s)'.
 
     Text that does not have the type's shape becomes NULL instead of failing
-    the job, so one bad field never stops a load.
+    the job, so one bad field never stops a load; with `strict` it does.
     """
     exprs = {}
     for name, type_name in types.items():
@@ -33,6 +34,8 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
             exprs[name] = parse_decimal(name, precision, scale)
         else:
             raise ValueError(f"unsupported cast target {type_name!r} for {name}")
+    if strict:
+        exprs = {name: or_fail(parsed, name, f"a {types[name]}") for name, parsed in exprs.items()}
     return df.withColumns(exprs)
 
 

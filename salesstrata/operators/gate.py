@@ -38,8 +38,11 @@ class GateFailure(AssertionError):
         )
 
 
-def check_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Evaluate all five checks; columns check_id, check_name, observed, passed."""
+def check_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """Evaluate all five checks; columns check_id, check_name, observed, passed.
+
+    Rows in `refused` were kept out of silver; the second check counts them with it.
+    """
     b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
     completed = F.col("order_status") == S.COMPLETED
     s = silver.agg(
@@ -56,6 +59,9 @@ def check_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
         F.sum("total_net_revenue").alias("gold_net"),
     )
     zero = F.lit(0).cast(OBSERVED)
+    if refused is not None:
+        r = refused.agg(F.count(F.lit(1)).alias("refused_rows"))
+        s = s.crossJoin(r).withColumn("silver_rows", F.col("silver_rows") + F.col("refused_rows"))
     m = b.crossJoin(s).crossJoin(g).select(
         F.col("bronze_rows").cast(OBSERVED).alias("m1"),
         F.col("silver_rows").cast(OBSERVED).alias("m2"),

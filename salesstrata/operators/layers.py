@@ -27,7 +27,7 @@ SILVER_TRIMMED = ["product_name", "category", "payment_method", "region"]
 SILVER_CODES = ["order_status"]
 
 
-def silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def silver(bronze: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Type, trim and price every bronze row; one silver row per bronze row.
 
     order_id and customer_id pass unchanged; names and dimensions lose
@@ -35,8 +35,9 @@ def silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     decimals and NULL when any operand is NULL. Rescued text and columns
     outside the record are dropped; columns named in `keep` (for example a
     file name and line number) are carried after the silver columns.
+    Text that cannot be typed becomes NULL, or stops the job with `strict`.
     """
-    typed = cast_columns(bronze, SILVER_CASTS)
+    typed = cast_columns(bronze, SILVER_CASTS, strict)
     typed = trim_columns(typed, SILVER_TRIMMED)
     typed = normalize_codes(typed, SILVER_CODES)
     priced = typed.withColumns(

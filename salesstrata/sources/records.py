@@ -22,6 +22,8 @@ MALFORMED = "malformed_lines"
 ENVIRONMENTS = "environments"
 COLUMN_COMMENTS = "column_comments"
 DOMAINS = "documented_domains"
+RUNS = "refresh_runs"
+RETENTION = "version_retention"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -57,3 +59,14 @@ def records_as_bronze(
         F.lit(at).cast("timestamp").alias(S.INGESTED_AT),
         *keep,
     )
+
+
+def malformed_as_bronze(lines: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
+    """Bronze rows of lines that are no records: all fields NULL, the text in _rescued_data."""
+    at = ingested_at or load_time()
+    return lines.select(
+        *[F.lit(None).cast("string").alias(c) for c in S.RECORD_FIELDS],
+        F.col("raw_line").alias(S.RESCUED),
+        F.col("source_file").alias(S.SOURCE_PATH),
+        F.lit(at).cast("timestamp").alias(S.INGESTED_AT),
+    )

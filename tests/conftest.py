@@ -17,6 +17,8 @@ TABLES = [
     "environments",
     "column_comments",
     "documented_domains",
+    "refresh_runs",
+    "version_retention",
 ]
 
 
