@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesstrata.llm.arrays import joined
-from salesstrata.llm.storage import stored
+from salesstrata.llm.storage import discard, stored
 from salesstrata.llm.texts import slices, words
 
 END = np.uint64(2**64 - 1)
-BLOCK = {"docs": np.int64, "held_out": np.uint8, "lengths": np.uint32, "vocabulary": np.uint64, "codes": np.uint32}
-QUESTION = {"word": np.uint64, "n": np.uint32, "kind": np.uint8, "sides": np.uint16, "side": np.uint16, "times": np.uint32}
+BLOCK = {"docs": np.int64, "held_out": np.uint8, "lengths": np.uint32, "vocabulary": np.uint64, "codes": np.uint8}
+QUESTION = {"word": np.uint64, "kind": np.uint8, "sides": np.uint8, "side": np.uint8, "times": np.uint32}
 
 
 def exchange(bigrams: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
@@ -79,19 +78,38 @@ def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, len(known)) if len(known) else np.zeros(len(values), np.int64)
 
 
-def blocks_of(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text, held_out) as blocks of numbered words, each text closed by an end."""
+def blocks_of(docs: DataFrame, block_tokens: int) -> DataFrame:
+    """Documents (doc_id, text, held_out) as blocks of numbered words, each text closed by an end.
+
+    A block takes texts of one partition until it has `block_tokens` tokens.
+    """
+
+    def block(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        named, ids, held_out, lengths, vocabularies, codes = zip(*parts)
+        vocabulary, place = np.unique(np.concatenate(vocabularies), return_inverse=True)
+        first = np.cumsum([0, *(len(v) for v in vocabularies)])
+        codes = np.concatenate([place[k + part] for k, part in zip(first, codes)])
+        # The codes' lowest bytes come first, then the next ones: the highest are mostly zeros, which compress well.
+        codes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()
+        arrays = [np.concatenate(ids), np.concatenate(held_out), np.concatenate(lengths), vocabulary, codes]
+        number = int.from_bytes(os.urandom(8), "little") >> 1
+        columns = {"block": [number], "named": [np.concatenate(named).tobytes()]}
+        return pa.RecordBatch.from_pydict(columns | {name: [a.tobytes()] for name, a in zip(BLOCK, arrays)})
 
     def number(batches):
-        for batch in slices(batches):
+        parts = []
+        for batch in slices(batches, most=1_000_000):
             hashes, counts = words(batch.column("text"))
             vocabulary, codes = np.unique(np.insert(hashes, counts[1:], END), return_inverse=True)
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
             ids = batch.column("doc_id")
-            arrays = [ids.fill_null(0).to_numpy(), held_out, (np.diff(counts) + 1).astype(np.uint32), vocabulary, codes.astype(np.uint32)]
-            block = int.from_bytes(os.urandom(8), "little") >> 1
-            named = {"block": [block], "named": [ids.is_valid().to_numpy(zero_copy_only=False).tobytes()]}
-            yield pa.RecordBatch.from_pydict(named | {name: [a.tobytes()] for name, a in zip(BLOCK, arrays)})
+            named = ids.is_valid().to_numpy(zero_copy_only=False)
+            parts.append((named, ids.fill_null(0).to_numpy(), held_out, (np.diff(counts) + 1).astype(np.uint32), vocabulary, codes.astype(np.uint32)))
+            if sum(len(part[-1]) for part in parts) >= block_tokens:
+                yield block(parts)
+                parts = []
+        if parts:
+            yield block(parts)
 
     return docs.select(F.col("doc_id").cast("long"), "text", "held_out").mapInArrow(number, "block long, named binary, " + ", ".join(f"{n} binary" for n in BLOCK))
 
@@ -99,6 +117,7 @@ def blocks_of(docs: DataFrame) -> DataFrame:
 def read_block(row: dict) -> tuple[np.ndarray, ...]:
     """The arrays of one block, and for each of its tokens whether it is for training."""
     arrays = [np.frombuffer(row[name], kind) for name, kind in BLOCK.items()]
+    arrays[-1] = np.ascontiguousarray(arrays[-1].reshape(4, -1).T).view("<u4").ravel()
     return *arrays, np.repeat(arrays[1] == 0, arrays[2])
 
 
@@ -117,25 +136,26 @@ def neighbour_sums(codes: np.ndarray, kind: np.ndarray, classes: int) -> tuple[n
     return cells, sums[cells]
 
 
-def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing: float = 5.0, least_growth: float = 0.01) -> DataFrame:
+def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing: float = 5.0, least_growth: float = 0.01, block_tokens: int = 1_000_000) -> DataFrame:
     """log10 probability of each row of `docs` (doc_id, text, held_out), learned from the others.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (of a unigram model that adds one to each count) and score. Null and
     empty texts are an end alone. Unseen words count as one more word. The `core` most frequent words are
     clustered first; then all words change classes until two passes add less than `least_growth` nats a token.
+    Rows are scored one by one, so repeated rows and ids give a row each; an empty table gives an empty result.
     """
-    blocks = stored(blocks_of(docs))
-    buckets = blocks.count()
-    tasks = buckets // 8 + 1
-    edges = [((k << 64) // max(buckets, 1)) for k in range(1, buckets)]
+    if not 0 < classes < 128:
+        raise ValueError("the neighbours' classes of both sides are numbered in one byte: 1 to 127 classes")
+    blocks = stored(blocks_of(docs, block_tokens))
+    tasks = blocks.count() // 2 + 1
 
     def by_bucket(row: dict, columns: dict[str, tuple]) -> pa.RecordBatch:
         """A block's words with their columns (each with the end of every word's part), by hash range."""
-        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        cuts = np.concatenate(([0], np.searchsorted(vocabulary, np.array(edges, np.uint64)), [len(vocabulary)]))
-        full = np.flatnonzero(np.diff(cuts))
-        parts = {name: [values[ends[a] : ends[b]].tobytes() for a, b in zip(cuts[full], cuts[full + 1])] for name, (values, ends) in columns.items()}
+        bucket = (np.frombuffer(row["vocabulary"], np.uint64) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
+        full, cuts = np.unique(bucket, return_index=True)
+        cuts = np.append(cuts, len(bucket))
+        parts = {name: [values[ends[a] : ends[b]].tobytes() for a, b in zip(cuts, cuts[1:])] for name, (values, ends) in columns.items()}
         return pa.RecordBatch.from_pydict({"bucket": pa.array(full, pa.int32()), "block": np.full(len(full), row["block"], np.int64), **parts})
 
     def ask_counts(batches):
@@ -144,18 +164,26 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
             place = np.arange(len(vocabulary) + 1)
             yield by_bucket(row, {"word": (vocabulary, place), "n": (np.bincount(codes[taught], minlength=len(vocabulary)).astype(np.uint32), place)})
 
-    def summed(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        word, number = np.unique(found["word"], return_inverse=True)
-        return word, number, np.bincount(number, found["n"], minlength=len(word)).astype(np.int64)
-
     def count(batches):
-        word, _, n = summed(joined(batches, {"word": np.uint64, "n": np.uint32}))
+        """Training count of each asked word, and the most frequent words of this part."""
+        rows = [r for batch in batches for r in batch.to_pylist()]
+        asked, times = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (("word", np.uint64), ("n", np.uint32)))
+        word, number = np.unique(asked, return_inverse=True)
+        n = np.bincount(number, times, minlength=len(word)).astype(np.int64)
         top = np.argsort(-n, kind="stable")[:core]
-        top = top[n[top] > 0]
-        yield pa.RecordBatch.from_pydict({"word": np.append(word[top].view(np.int64), 0), "n": np.append(n[top], 0), "tokens": np.append(0 * top, n.sum()), "distinct": np.append(0 * top, (n > 0).sum())})
-
+        top, at = top[n[top] > 0], 0
+        yield pa.RecordBatch.from_pylist([{"tokens": int(n.sum()), "distinct": int((n > 0).sum())}], counted_columns)
+        yield pa.RecordBatch.from_pylist([{"word": w, "n": t} for w, t in zip(word[top].view(np.int64).tolist(), n[top].tolist())], counted_columns)
+        for row in rows:
+            part = number[at : at + len(row["word"]) // 8]
+            yield pa.RecordBatch.from_pylist([{"block": row["block"], "bucket": row["bucket"], "total": n[part].tobytes()}], counted_columns)
+            at += len(part)
+
+    numbers = ("word", "n", "tokens", "distinct", "block")
+    counted_columns = pa.schema([*((name, pa.int64()) for name in numbers), ("bucket", pa.int32()), ("total", pa.binary())])
     asked = blocks.mapInArrow(ask_counts, "bucket int, block long, word binary, n binary").repartition(tasks, "bucket")
-    counted = stored(asked.mapInArrow(count, "word long, n long, tokens long, distinct long"))
+    counted = stored(asked.mapInArrow(count, ", ".join(f"{name} long" for name in numbers) + ", bucket int, total binary"))
+    totals = counted.where("total IS NOT NULL").select("block", "bucket", "total")
     train_tokens, distinct_words = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
     frequent = counted.where("n > 0").orderBy(F.desc("n"), "word").limit(core).toPandas()["word"].to_numpy(np.int64)
     frequent = np.unique(np.append(frequent.view(np.uint64), END))
@@ -185,21 +213,20 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
         cells, times = neighbour_sums(codes[taught], kind, classes)
         place = np.arange(len(vocabulary) + 1)
         ends = np.searchsorted(cells, place * 2 * classes)
-        columns = {"word": (vocabulary, place), "n": (np.bincount(codes[taught], minlength=len(vocabulary)).astype(np.uint32), place), "kind": (kind.astype(np.uint8), place)}
-        columns |= {"sides": (np.diff(ends).astype(np.uint16), place), "side": ((cells % (2 * classes)).astype(np.uint16), ends), "times": (times.astype(np.uint32), ends)}
+        columns = {"word": (vocabulary, place), "kind": (kind.astype(np.uint8), place), "sides": (np.diff(ends).astype(np.uint8), place)}
+        columns |= {"side": ((cells % (2 * classes)).astype(np.uint8), ends), "times": (times.astype(np.uint32), ends)}
         return by_bucket(row, columns)
 
     def ask_first(batches):
         for row in (r for batch in batches for r in batch.to_pylist()):
             yield question(row, group[find(frequent, np.frombuffer(row["vocabulary"], np.uint64))])
 
-    def told(right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and class of each word of a block."""
-        right = right.sort_by("bucket")
-        return tuple(np.frombuffer(b"".join(right.column(name).to_pylist()), t) for name, t in (("n", np.int64), ("kind", np.uint8)))
+    def told(right: pa.Table, name: str, kind: type) -> np.ndarray:
+        """One answer for each word of a block."""
+        return np.frombuffer(b"".join(right.sort_by("bucket").column(name).drop_null().to_pylist()), kind)
 
     def ask_again(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([question(left.to_pylist()[0], told(right)[1])])
+        return pa.Table.from_batches([question(left.to_pylist()[0], told(right, "kind", np.uint8))])
 
     def classify(table: np.ndarray, turn: int):
         """New classes for words without one, then for all words, then for either half in turn.
@@ -213,10 +240,10 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
         def answer(batches):
             rows = [r for batch in batches for r in batch.to_pylist()]
             found = {name: np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in QUESTION.items()}
-            word, number, n = summed(found)
+            word, number = np.unique(found["word"], return_inverse=True)
             old = np.zeros(len(word), np.int64)
             old[number] = found["kind"]
-            cells = np.repeat(number, found["sides"]) * 2 * classes + found["side"]
+            cells = np.repeat(number * 2 * classes, found["sides"]) + found["side"]
             sums = np.bincount(cells, found["times"], minlength=len(word) * 2 * classes).reshape(-1, 2 * classes)
             free = (old == classes) | (turn == 1) | ((turn > 1) & (word % np.uint64(2) == turn % 2))
             kind = np.where(free, (sums @ fit).argmax(axis=1), old)
@@ -228,29 +255,33 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
             for row in rows:
                 part = number[at : at + len(row["word"]) // 8]
                 yield pa.RecordBatch.from_pydict(
-                    {"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "n": [n[part].tobytes()], "kind": [kind[part].tobytes()], "pairs": pa.array([None if at else pairs], pa.list_(pa.int64()))}
+                    {"block": [row["block"]], "bucket": pa.array([row["bucket"]], pa.int32()), "kind": [kind[part].tobytes()], "pairs": pa.array([None if at else pairs], pa.list_(pa.int64()))}
                 )
                 at += len(part)
 
         return answer
 
-    def together(function, schema: str) -> DataFrame:
-        return blocks.groupBy("block").cogroup(answers.drop("pairs").groupBy("block")).applyInArrow(function, schema)
+    def together(answers: DataFrame, function, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
 
     asked_schema = "bucket int, block long, " + ", ".join(f"{name} binary" for name in QUESTION)
-    asked, grown = blocks.mapInArrow(ask_first, asked_schema), []
+    asked, answers, grown = blocks.mapInArrow(ask_first, asked_schema), None, []
     while len(grown) < 4 or grown[-1] >= grown[-3] + least_growth:
-        answers = stored(asked.repartition(tasks, "bucket").mapInArrow(classify(table, len(grown)), "block long, bucket int, n binary, kind binary, pairs array<long>"))
+        before = answers
+        answers = stored(asked.repartition(tasks, "bucket").mapInArrow(classify(table, len(grown)), "block long, bucket int, kind binary, pairs array<long>"))
+        if before is not None:
+            discard(docs.sparkSession, before)
         table = np.zeros(classes**2)
         for cell, n in answers.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
             table[cell] = max(n, 0)
         table = table.reshape(classes, classes)
         grown.append(information(table))
-        asked = together(ask_again, asked_schema)
+        asked = together(answers.drop("pairs"), ask_again, asked_schema)
+    answers = answers.drop("pairs").unionByName(totals, allowMissingColumns=True)
 
     def answered(left: pa.Table, right: pa.Table) -> tuple:
         """A block's arrays with the training count and class of each token, and the class before it."""
-        n, kind = told(right)
+        n, kind = told(right, "total", np.int64), told(right, "kind", np.uint8)
         row = left.to_pylist()[0]
         ids, held_out, lengths, _, codes, taught = read_block(row)
         end = int(kind[-1])
@@ -268,7 +299,7 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
         return pa.table({"cell": np.arange(len(cells) + classes), "n": np.append(cells, once)})
 
     cells = np.zeros(classes**2 + classes)
-    for row in stored(together(count_steps, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).collect():
+    for row in stored(together(answers, count_steps, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).collect():
         cells[row["cell"]] = row["n"]
     steps, once = cells[: classes**2].reshape(classes, classes), cells[classes**2 :]
     total = steps.sum(axis=0)
@@ -297,4 +328,4 @@ def score_texts(docs: DataFrame, classes: int = 16, core: int = 1024, smoothing:
             }
         )
 
-    return together(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return together(answers, score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

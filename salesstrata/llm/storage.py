@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITTEN: dict[str, str] = {}  # folders that this run made, by name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +29,14 @@ def stored(df: DataFrame) -> DataFrame:
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
         df.write.parquet(path)
+        WRITTEN[path.rsplit("/", 1)[1]] = path
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, table: DataFrame) -> None:
+    """Delete the files of a table that `stored` wrote in this run and that nothing reads any more."""
+    for name in {file.split("/")[-2] for file in table.inputFiles()} & set(WRITTEN):
+        path = spark._jvm.org.apache.hadoop.fs.Path(WRITTEN.pop(name))
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
