@@ -193,7 +193,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())], names=["doc_id", "shingles"])
 
-    sets = stored(known.join(texts.select("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(collect_sets, "doc_id long, shingles binary"))
+    # The ids are the hashed side at any size, so that the texts are neither sorted nor copied to every machine.
+    sets = stored(known.join(texts.select("doc_id").hint("shuffle_hash"), "doc_id").select("doc_id", "text").mapInArrow(collect_sets, "doc_id long, shingles binary"))
 
     entries = {"shingle": np.uint64, "doc": np.int64, "block": np.int32}
 
