@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,26 +158,30 @@ def lettered() -> Column:
 
 
 def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
-    """`docs` (text and any other columns) with `lang_pred` and `score`.
+    """`docs` (text and any other columns) with `lang_pred`, `score` and `bits_per_byte`.
 
-    The score is the winner's share of the likelihood, 0 to 1. Null texts, texts without a letter
-    and everything under an empty model are `und` with score 0. Ties go to the first name.
+    The score is the winner's share of the likelihood, 0 to 1. `bits_per_byte` is the length of the text's code
+    under it; text in none of the languages takes 8 or more. Null texts, texts without a letter and everything
+    under an empty model are `und` with score 0 and 8 bits. Ties go to the first name. Repeated rows each get a result.
     """
-    kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
-    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    added = {"lang_pred": T.StringType(), "score": T.DoubleType(), "bits_per_byte": T.DoubleType()}
+    kept = [f for f in docs.schema.fields if f.name not in added]
+    schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind in added.items())])
     names = [f.name for f in kept]
     if model is None:
-        return docs.select(*names, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*names, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(8.0).alias("bits_per_byte"))
 
     def predict(batches):
         found = np.array([*model.languages, UNDETERMINED], object)
-        for batch in slices(batches):
+        for batch in slices(batches, most=250_000):  # every byte takes a number per language
             bits = model.code_lengths(batch.column("text"))
             best = bits.argmin(axis=1)
             share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
             known = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
+            size = np.maximum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), 1)
+            each = np.where(known, bits.min(axis=1) / size, 8.0)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(found[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, share, 0.0))],
+                [*(batch.column(n) for n in names), pa.array(found[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, share, 0.0)), pa.array(each)],
                 names=schema.names,
             )
 

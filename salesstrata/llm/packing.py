@@ -9,8 +9,10 @@ longest first. Spark then numbers the pieces of each length and deals them to th
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from salesstrata.llm.storage import stored
 
+#: Blank runs of this length are left to the tokenizer library: splitting them takes a stack that grows with them.
+LONG_BLANKS = re.compile(r"\s{50000}")
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,16 +41,20 @@ def encoder(definition: str):
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     ids = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
     step = parts["pre_tokenizer"] or {}
+    from tokenizers import Tokenizer
+
+    whole = cache(lambda: Tokenizer.from_str(definition))
+
+    def by_library(text: str) -> np.ndarray:
+        return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+
     if ids == sorted(ids) and parts["normalizer"] is None and step.get("type") == "ByteLevel" and step.get("use_regex") and not step["add_prefix_space"]:
         import tiktoken
 
         ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         ranked = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: ranked.encode_to_numpy(text, allowed_special="all")
-    from tokenizers import Tokenizer
-
-    whole = Tokenizer.from_str(definition)
-    return lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        return lambda text: by_library(text) if len(text) >= 50_000 and LONG_BLANKS.search(text) else ranked.encode_to_numpy(text, allowed_special="all")
+    return by_library
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:

@@ -23,7 +23,6 @@ from salesstrata.llm.storage import stored
 from salesstrata.llm.texts import SpanHashes, distinct, flat_bytes, slices
 
 SHORT = 20
-PLACE_BITS = np.uint64(28)
 RUNS = {"doc": np.int64, "start": np.uint32, "n": np.uint8}
 RANKED = {"short": np.uint32, "rank": np.uint64, **RUNS}
 
@@ -34,13 +33,15 @@ def ranked_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = SpanHashes(data)
     place = np.arange(len(data) - SHORT + 1)
-    least = (hashes.of(place, place + SHORT) >> PLACE_BITS << PLACE_BITS) | place.astype(np.uint64)
+    least, ahead = hashes.of(place, place + SHORT), np.zeros(len(place), np.uint8)
     width, wanted = 1, length - SHORT + 1
-    while width < wanted:  # minimum over windows of doubling width
+    while width < wanted:  # the first minimum over windows of doubling width, and how far ahead it is
         step = min(width, wanted - width)
-        least = np.minimum(least[:-step], least[step:])
+        later = least[step:] < least[:-step]
+        ahead = np.where(later, ahead[step:] + np.uint8(step), ahead[:-step])
+        least = np.where(later, least[step:], least[:-step])
         width += step
-    chosen = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    chosen = np.arange(len(least)) + ahead
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(chosen)]
     inside = np.arange(len(chosen)) + length <= offsets[text + 1]
     new = np.concatenate(([True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]))

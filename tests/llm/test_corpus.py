@@ -273,6 +273,13 @@ def test_a_common_word_takes_one_row_of_neighbour_classes():
     assert dict(zip(cells.tolist(), times.tolist())) == expected and len(cells) <= 6 * 6
 
 
+def test_long_runs_of_blanks_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a b" + " " * 2_000_000 + "\n" * 60_000 + "c"
+    with open(path, encoding="utf-8") as f:
+        assert packing.encoder(f.read())(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_encoder_falls_back_to_the_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
