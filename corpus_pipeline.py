@@ -8,22 +8,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstrata.llm import decontamination, language_id, packing, repeated_text, shingle_join
 from salesstrata.llm.storage import stored
 
 
+def with_own_columns(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """`docs` with all columns but the `used` ones renamed, so that an operator's results clash with none, and the way back."""
+    names = {name: name if name in used else f"own column {k}" for k, name in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without a letter go.
+    """Documents in a language of the corpus, each with its language: a missing `lang` becomes the one found.
 
-    Where no document names its language there is nothing to learn from, and only those texts go.
+    Null texts and texts without a letter go, and so do those that no language explains better than chance: eight
+    bits or more for each byte. Where no document names its language there is nothing to learn from, and only the first go.
     """
     model = language_id.fit(docs)
     if model is None:
         return docs.where(language_id.lettered())
-    return language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    docs, own = with_own_columns(docs, ("text", "lang"))
+    found = language_id.identify(docs, model).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("bits_per_byte") < 8))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(own)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Characters that lose some of their bytes go as a whole; n_chars follows the text.
     """
+    docs, own = with_own_columns(docs, ("doc_id", "text", "n_chars"))
     left = repeated_text.remove_repeats(docs, whole_characters=True)
     left = left.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
+    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(own)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
