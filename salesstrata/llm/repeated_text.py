@@ -90,7 +90,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 1_000_0
             text, start, n, short, long = ranked_runs(data, offsets, length)
             columns = {"short": (short >> np.uint64(32)).astype(np.uint32), "rank": long, "doc": batch.column("doc").to_numpy()[text]}
             columns |= {"start": (start - offsets[text]).astype(np.uint32), "n": n.astype(np.uint8), "block": batch.column("block").to_numpy()[text]}
-            yield blobs("bucket", (short % np.uint64(blocks)).astype(np.int64), columns)
+            yield blobs("bucket", (short % np.uint64(tasks)).astype(np.int64), columns)
 
     def compare(batches):
         found = joined(batches, RANKED | {"block": np.int32})
@@ -123,7 +123,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 1_000_0
             at = start + offsets[np.array([row[d] for d in runs["doc"].tolist()])][each]
             ranks = SpanHashes(data).of(at, at + length)
             columns = {"rank": ranks, "doc": runs["doc"][each], "start": start.astype(np.uint32), "block": np.full(len(each), -1 - right.column("block")[0].as_py(), np.int32)}
-            out.append(blobs("bucket", (ranks % np.uint64(blocks)).astype(np.int64), columns))
+            out.append(blobs("bucket", (ranks % np.uint64(tasks)).astype(np.int64), columns))
         return pa.Table.from_batches(out, blobs("bucket", np.zeros(0, int), {"rank": 0, "doc": 0, "start": 0, "block": 0}).schema)
 
     def compare_windows(batches):

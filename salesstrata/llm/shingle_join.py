@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
             row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
             flat = np.concatenate(sets)
             columns = {"shingle": (flat >> np.uint64(32)).astype(np.uint32), "doc": batch.column("doc_id").to_numpy()[row], "block": batch.column("block").to_numpy()[row]}
-            yield blobs("bucket", (flat % np.uint64(blocks)).astype(np.int64), columns)
+            yield blobs("bucket", (flat % np.uint64(tasks)).astype(np.int64), columns)
 
     def count_shared(batches):
         found = joined(batches, postings)
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
             each = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
             flat, row = np.concatenate(each), np.repeat(np.arange(len(each)), [len(s) for s in each])
             columns = {"shingle": flat, "doc": batch.column("doc_id").to_numpy()[row], "block": batch.column("block").to_numpy()[row]}
-            yield blobs("bucket", (flat % np.uint64(blocks)).astype(np.int64), columns)
+            yield blobs("bucket", (flat % np.uint64(tasks)).astype(np.int64), columns)
 
     def count_texts(batches):
         found = joined(batches, entries)
@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, block_row
             each = [s[: len(s) - least_shared(len(s), percent) + 1] for s in each]
             flat = np.concatenate(each)
             doc = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in each])
-            yield blobs("bucket", (mixed(flat) % np.uint64(blocks)).astype(np.int64), {"shingle": flat, "doc": doc})
+            yield blobs("bucket", (mixed(flat) % np.uint64(tasks)).astype(np.int64), {"shingle": flat, "doc": doc})
 
     def to_smallest(batches):
         found = joined(batches, {"shingle": np.uint64, "doc": np.int64})

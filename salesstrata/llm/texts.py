@@ -19,7 +19,7 @@ BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 BYTE_VALUES = np.random.RandomState(7).randint(0, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `most` bytes of text, so that arrays per byte stay small.
 
     A text longer than that is a batch of its own and stays whole.
@@ -68,7 +68,7 @@ POWERS: dict[int, np.ndarray] = LocalCache()
 def powers_of(base: int, n: int) -> np.ndarray:
     """At least the first `n` powers of `base` modulo 2**64, kept for the next call."""
     if len(POWERS.get(base, ())) < n:
-        factors = np.full(max(n, 2**22), base, np.uint64)
+        factors = np.full(max(n, 2**20), base, np.uint64)
         factors[0] = 1
         POWERS[base] = np.cumprod(factors)
     return POWERS[base]
