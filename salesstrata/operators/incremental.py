@@ -44,17 +44,18 @@ def touched_grains(new_silver: DataFrame) -> DataFrame:
     return by_status(new_silver).select(*S.GRAIN).distinct()
 
 
-def refresh_touched_groups(stored_gold: DataFrame, silver_all: DataFrame, new_silver: DataFrame) -> DataFrame:
-    """Gold after merging `new_silver` (already part of `silver_all`) into `stored_gold`.
+def refresh_touched_groups(stored_gold: DataFrame, silver_all: DataFrame, changed_silver: DataFrame) -> DataFrame:
+    """Gold after `changed_silver` was added to, or taken out of, the rows that are now `silver_all`.
 
     Only silver rows of touched grains are re-aggregated; other gold rows
-    pass through untouched.
+    pass through untouched. A grain that has no completed row left disappears.
     """
-    touched = broadcast_if_small(touched_grains(new_silver), TOUCHED_BROADCAST_ROWS)
+    touched = broadcast_if_small(touched_grains(changed_silver), TOUCHED_BROADCAST_ROWS)
     affected = silver_all.where(_touched_dates(touched)).join(
         touched, _null_safe(silver_all, touched, S.GRAIN), "left_semi"
     )
-    return upsert_groups(stored_gold, gold(affected))
+    kept = stored_gold.join(touched, _null_safe(stored_gold, touched, S.GRAIN), "left_anti")
+    return kept.unionByName(gold(affected).select(*stored_gold.columns))
 
 
 # Distinct dates are calendar days, so a delivery touches few of them; the

@@ -265,7 +265,8 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.status_transitions(delivered)
 
 
-def _silver_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of every record with its file, line and time of delivery."""
     keep = ("source_file", "line_no", "_delivered_at")
     recs = audit.with_delivery(_records(spark, tables_dir), R.read_table(spark, tables_dir, R.FILES))
     recs = recs.withColumnRenamed("delivered_at", "_delivered_at")
@@ -274,13 +275,13 @@ def _silver_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_latest_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered silver row of every non-NULL order id."""
-    return audit.latest_by_order(_silver_delivered(spark, tables_dir)).select(*S.SILVER_COLUMNS)
+    return audit.latest_by_order(silver_delivered(spark, tables_dir)).select(*S.SILVER_COLUMNS)
 
 
 def gold_from_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold over the latest record of each order, so corrections count once."""
     inputs = ["order_id", *S.GRAIN, "order_status", "quantity", "gross_amount", "net_amount", *audit.LATEST_ORDER]
-    return layers.gold(audit.latest_by_order(_silver_delivered(spark, tables_dir).select(*inputs)))
+    return layers.gold(audit.latest_by_order(silver_delivered(spark, tables_dir).select(*inputs)))
 
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

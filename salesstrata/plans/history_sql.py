@@ -1,6 +1,6 @@
 """Reference SQL of the reports over time and over table versions, in another engine's dialect, for the tests."""
 
-from salesstrata.plans.batch_sql import GOLD_SUMMARY_SQL, PRICED_SILVER_SQL, gold_sql_over, priced_silver_sql_over
+from salesstrata.plans.batch_sql import GOLD_SUMMARY_SQL, PRICED_SILVER_SQL, SCHEMA_DRIFT_FILES_SQL, gold_sql_over, priced_silver_sql_over
 
 MONTHLY_SALES_TREND_SQL = f"""
 WITH m AS (
@@ -29,6 +29,21 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, mon
 FROM s JOIN c USING (customer_id) JOIN n USING (cohort) GROUP BY cohort, month
 """
 
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT customer_id, product_name FROM ({PRICED_SILVER_SQL})
+  WHERE order_status = 'COMPLETED' AND customer_id <> 'C000000000' AND product_name IS NOT NULL),
+n AS (SELECT product_name, count(*) AS n FROM b GROUP BY product_name),
+p AS (
+  SELECT x.product_name, y.product_name AS other_product, count(*) AS shared_buyers
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_name <> y.product_name GROUP BY ALL),
+s AS (
+  SELECT p.*, shared_buyers / (a.n + o.n - shared_buyers) AS similarity
+  FROM p JOIN n a USING (product_name) JOIN n o ON o.product_name = p.other_product)
+SELECT product_name, CAST(row_number() OVER w AS INT) AS rank, other_product, shared_buyers, similarity
+FROM s WINDOW w AS (PARTITION BY product_name ORDER BY similarity DESC, other_product) QUALIFY rank <= 10
+"""
+
 # Every version of every environment, those no longer stored included.
 VERSIONS_SQL = """
 SELECT r.env_name, r.started_at, row_number() OVER (PARTITION BY r.env_name ORDER BY r.started_at) AS version
@@ -75,3 +90,70 @@ CROSS JOIN (VALUES ('bronze_sales_transactions'), ('silver_sales_transactions'),
 ENVIRONMENT_ROLLBACK_SQL = gold_sql_over(priced_silver_sql_over(f"""(
   SELECT s.* FROM sales_transactions s JOIN delivered_files f ON f.file_name = s.source_file AND f.environment = 'prd'
   WHERE f.delivered_at <= (SELECT started_at FROM ({VERSIONS_SQL}) WHERE env_name = 'prd' ORDER BY version DESC LIMIT 1 OFFSET 1))"""))
+
+DELIVERY_WITHDRAWAL_SQL = gold_sql_over(f"""(
+  SELECT s.* FROM ({PRICED_SILVER_SQL}) s
+  WHERE NOT EXISTS (SELECT 1 FROM ({SCHEMA_DRIFT_FILES_SQL}) w WHERE w.file_name = s.source_file))""")
+
+_STATE = (
+    "order_date, customer_id, product_name, category, quantity, unit_price, discount_pct, payment_method, "
+    "region, order_status, gross_amount, net_amount"
+)
+
+ORDER_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT s.*, f.delivered_at, row({_STATE}) AS state FROM ({PRICED_SILVER_SQL}) s
+  JOIN delivered_files f ON f.file_name = s.source_file WHERE s.order_id IS NOT NULL),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w AS changed FROM r
+  WINDOW w AS (PARTITION BY order_id ORDER BY delivered_at, source_file, line_no)),
+v AS (
+  SELECT *, count(*) FILTER (changed) OVER (PARTITION BY order_id ORDER BY delivered_at, source_file, line_no ROWS UNBOUNDED PRECEDING) AS version FROM c),
+g AS (
+  SELECT order_id, version, {", ".join(f"any_value({c}) AS {c}" for c in _STATE.split(", "))},
+    min(delivered_at) AS valid_from, count(*) AS record_count FROM v GROUP BY order_id, version)
+SELECT order_id, CAST(version AS INT) AS version, {_STATE}, valid_from, lead(valid_from) OVER w AS valid_to,
+  lead(version) OVER w IS NULL AS is_current, record_count
+FROM g WINDOW w AS (PARTITION BY order_id ORDER BY version)
+"""
+
+
+def _bare(c: str) -> str:
+    return f"regexp_replace({c}, '^[\\s\\x0B\\p{{Z}}]+|[\\s\\x0B\\p{{Z}}]+$', '', 'g')"
+
+
+def _thousands(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?\\d{{1,3}}(,\\d{{3}})+(\\.\\d*)?') THEN replace({c}, ',', '') ELSE {c} END"
+
+
+def _meant(c: str) -> str:
+    return (
+        f"coalesce((SELECT min_by(allowed_value, ordinal) FROM documented_domains d WHERE d.column_name = '{c}' "
+        f"AND lower(d.allowed_value) = lower({_bare('r.' + c)})), a.{c}) AS {c}"
+    )
+
+
+_RENOTED_SQL = f"""(
+  SELECT * REPLACE (
+    regexp_replace(regexp_replace({_bare('order_date')}, '^(\\d\\d)/(\\d\\d)/(\\d{{4}})$', '\\3-\\1-\\2'),
+      '^(\\d{{4}})/(\\d\\d)/(\\d\\d)$', '\\1-\\2-\\3') AS order_date,
+    regexp_replace({_thousands(_bare('quantity'))}, '^([^.]*)\\.0+$', '\\1') AS quantity,
+    {_thousands("regexp_replace(" + _bare('unit_price') + ", '^[$]', '')")} AS unit_price,
+    regexp_replace({_bare('discount_pct')}, '%$', '') AS discount_pct)
+  FROM sales_transactions)"""
+
+# Casts that succeed on the raw text keep their value; the others take that of the changed notation.
+SALES_REPAIR_SQL = f"""
+WITH b AS ({PRICED_SILVER_SQL}), n AS ({PRICED_SILVER_SQL.replace("sales_transactions", _RENOTED_SQL)}),
+a AS (
+  SELECT b.* REPLACE (coalesce(b.order_date, n.order_date) AS order_date, coalesce(b.quantity, n.quantity) AS quantity,
+    coalesce(b.unit_price, n.unit_price) AS unit_price, coalesce(b.discount_pct, n.discount_pct) AS discount_pct)
+  FROM b JOIN n USING (source_file, line_no)),
+m AS (
+  SELECT a.source_file, a.line_no, a.order_id, a.order_date, a.customer_id, a.product_name, {_meant("category")}, a.quantity, a.unit_price,
+    a.discount_pct, {_meant("payment_method")}, {_meant("region")}, {_meant("order_status")},
+    CAST(a.quantity * a.unit_price AS DECIMAL(21,2)) AS gross_amount,
+    CAST(round(CAST(a.quantity * a.unit_price AS DECIMAL(21,2)) * (100 - a.discount_pct) * 0.01, 2) AS DECIMAL(27,2)) AS net_amount
+  FROM a JOIN sales_transactions r USING (source_file, line_no))
+SELECT * FROM m EXCEPT ALL SELECT source_file, line_no, order_id, {_STATE} FROM b
+"""

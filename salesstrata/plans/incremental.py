@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from salesstrata import schema as S
 from salesstrata.operators.audit import merge_latest
+from salesstrata.operators.history import order_states, state_runs
 from salesstrata.operators.incremental import backfill_range, refresh_touched_groups
 from salesstrata.operators.layers import silver
 from salesstrata.plans.pipeline import Comments
+from salesstrata.sources.buckets import BucketedTable
 from salesstrata.sources.tables import (
     Namespace,
     append_segment,
     read_table,
     replace_table,
-    table_exists,
 )
 
 LATEST_TABLE = "silver_latest_by_order"
 NULL_ORDER_ID_TABLE = "silver_null_order_id"
+HISTORY_TABLE = "order_history"
+RUNS_TABLE = "order_history_runs"
 
 
 def merge_new_records(
@@ -72,7 +75,7 @@ def backfill_gold(
 
 
 def merge_latest_delivery(
-    spark: SparkSession, ns: Namespace, delivered_silver: DataFrame, delivery_key: str
+    spark: SparkSession, ns: Namespace, delivered_silver: DataFrame, delivery_key: str, buckets: int = 64
 ) -> DataFrame:
     """Upsert one delivery's silver rows into the latest-record-per-order table.
 
@@ -80,15 +83,27 @@ def merge_latest_delivery(
     and `line_no`. Rows without an order id are appended (once per
     delivery) to a separate table instead of taking part in the merge. The
     winner per order id is chosen by delivery key alone, so merging a
-    delivery twice, or deliveries in any order, gives the same table.
+    delivery twice, or deliveries in any order, gives the same table. Only
+    the buckets that hold orders of the delivery are written.
     """
     append_segment(
         spark, delivered_silver.where(F.col("order_id").isNull()), ns, NULL_ORDER_ID_TABLE, delivery_key
     )
     incoming = delivered_silver.where(F.col("order_id").isNotNull())
-    if table_exists(spark, ns.table(spark, LATEST_TABLE)):
-        merged = merge_latest(read_table(spark, ns, LATEST_TABLE), incoming)
-    else:
-        merged = merge_latest(incoming.limit(0), incoming)
-    replace_table(spark, merged, ns, LATEST_TABLE)
-    return read_table(spark, ns, LATEST_TABLE)
+    latest = BucketedTable(spark, ns, LATEST_TABLE, "order_id", buckets)
+    touched = latest.touched_by(incoming)
+    return latest.replace(merge_latest(latest.read(touched, like=incoming), incoming), touched)
+
+
+def merge_order_history(spark: SparkSession, ns: Namespace, delivered_silver: DataFrame, buckets: int = 64) -> DataFrame:
+    """Add one delivery to the stored history of orders and return the history.
+
+    `delivered_silver` is as for `merge_latest_delivery`. The records are kept as runs of equal states, each once,
+    so a delivery that comes again changes nothing, and one that comes late takes its place in time. Only the
+    buckets that hold orders of the delivery are written; after a failure, run the same delivery again.
+    """
+    runs, history = (BucketedTable(spark, ns, name, "order_id", buckets) for name in (RUNS_TABLE, HISTORY_TABLE))
+    incoming = state_runs(delivered_silver)
+    touched = runs.touched_by(delivered_silver.where("order_id IS NOT NULL"))
+    runs.replace(runs.read(touched, like=incoming).unionByName(incoming).distinct(), touched)
+    return history.replace(order_states(runs.read(touched, like=incoming)), touched)

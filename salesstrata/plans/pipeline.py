@@ -13,17 +13,19 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
 from salesstrata.operators.audit import invalid_rows
 from salesstrata.operators.gate import GateFailure, check_layers, enforce
+from salesstrata.operators.joins import broadcast_if_small
 from salesstrata.operators.layers import gold, silver
 from salesstrata.sources.csv_files import bronze_from_csv, list_csv_files
 from salesstrata.sources.records import load_time
-from salesstrata.sources.tables import Namespace, describe, read_table, replace_table, table_properties
+from salesstrata.sources.tables import Namespace, describe, read_table, replace_table, table_exists, table_properties
 
+WITHDRAWN_TABLE = "withdrawn_files"
 QUARANTINE_TABLE = S.SILVER_TABLE + "_quarantine"
 INPUT_PROP = "salesstrata.input"
 SOURCE_PROP = "salesstrata.source"
@@ -77,6 +79,20 @@ def _write(spark, df, ns, name, comments: Comments, props, partition_by=None) ->
     return table_properties(spark, ns.table(spark, name))[VERSION_PROP]
 
 
+def from_files(names: DataFrame) -> Column:
+    """Whether a row's source file is one of `names` (file_name), for a join."""
+    return F.element_at(F.split(S.SOURCE_PATH, "/"), -1) == names["file_name"]
+
+
+def landed_lines(spark: SparkSession, landing: str, ns: Namespace) -> DataFrame:
+    """Bronze rows of the landed files, without those that were withdrawn from the namespace."""
+    bronze = bronze_from_csv(spark, landing, load_time())
+    if not table_exists(spark, ns.table(spark, WITHDRAWN_TABLE)):
+        return bronze
+    names = broadcast_if_small(read_table(spark, ns, WITHDRAWN_TABLE))
+    return bronze.join(names, from_files(names), "left_anti")
+
+
 def gate_report(spark: SparkSession, ns: Namespace) -> DataFrame:
     """The gate over the stored layer tables, materialized as its five rows."""
     report = check_layers(
@@ -91,7 +107,7 @@ def ingest_bronze(
     """Load the landing folder's CSV files into the namespace's bronze table."""
     ns.create(spark, location)
     fp = input_fingerprint(spark, landing)
-    _write(spark, bronze_from_csv(spark, landing, load_time()), ns, S.BRONZE_TABLE, comments, {INPUT_PROP: fp})
+    _write(spark, landed_lines(spark, landing, ns), ns, S.BRONZE_TABLE, comments, {INPUT_PROP: fp})
     return read_table(spark, ns, S.BRONZE_TABLE)
 
 
@@ -123,7 +139,7 @@ def refresh_environment(
     props = table_properties(spark, ns.table(spark, S.BRONZE_TABLE))
     if rebuild or props.get(INPUT_PROP) != fp:
         bronze_version = _write(
-            spark, bronze_from_csv(spark, landing, load_time()), ns, S.BRONZE_TABLE, comments, {INPUT_PROP: fp}
+            spark, landed_lines(spark, landing, ns), ns, S.BRONZE_TABLE, comments, {INPUT_PROP: fp}
         )
         rebuild = True
     else:

@@ -119,3 +119,33 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each logged refresh changed daily revenue that the refresh before it had already published."""
     held = first_versions(R.read_table(spark, tables_dir, R.FILES), R.read_table(spark, tables_dir, R.RUNS))
     return restatements(_silver(spark, tables_dir, keep=("source_file",)), held)
+
+
+#: Customer id that all walk-in sales share.
+WALK_IN = "C000000000"
+
+
+def shared_buyers(silver_df: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the `k` products that most of its buyers also bought.
+
+    Similarity is the share of the buyers of either product who bought both. Ties go to the smaller name. A
+    customer counts once for a product, so pairs grow with the products that one customer bought, not with sales.
+    """
+    sales = by_status(silver_df).where((F.col("customer_id") != WALK_IN) & F.col("product_name").isNotNull())
+    bought = sales.select("customer_id", "product_name").distinct()
+    others = bought.withColumnRenamed("product_name", "other_product")
+    pairs = bought.join(others, "customer_id").where("product_name < other_product")
+    pairs = pairs.groupBy("product_name", "other_product").agg(F.count("*").alias("shared_buyers"))
+    pairs = pairs.unionByName(pairs.select(F.col("other_product").alias("product_name"), F.col("product_name").alias("other_product"), "shared_buyers"))
+    buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
+    other_buyers = buyers.select(F.col("product_name").alias("other_product"), F.col("buyers").alias("other_buyers"))
+    either = F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")
+    pairs = pairs.join(buyers, "product_name").join(other_buyers, "other_product").withColumn("similarity", F.col("shared_buyers") / either)
+    best = Window.partitionBy("product_name").orderBy(F.desc("similarity"), "other_product")
+    ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("product_name", "rank", "other_product", "shared_buyers", "similarity")
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the other products that most of its buyers share, to offer them together."""
+    return shared_buyers(_silver(spark, tables_dir))

@@ -76,7 +76,8 @@ def _first_line_reader():
     value and need only pandas and pyarrow, not this package."""
 
     def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Read the first line of each listed file (a few KB per file, not the file)."""
+        """Read the first line with text of each listed file (a few KB per file, not the file)."""
+        import re
         from urllib.parse import quote
 
         from pyarrow import fs as pafs
@@ -90,12 +91,10 @@ def _first_line_reader():
                     # Listed paths are not percent-encoded; a URI parser needs them to be.
                     filesystem, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
                 with filesystem.open_input_stream(inner) as stream:
-                    head = b""
-                    while b"\n" not in head:
+                    head, chunk = b"", b"\n"
+                    while chunk and b"\n" not in head:
                         chunk = stream.read(65536)
-                        if not chunk:
-                            break
-                        head += chunk
+                        head = re.sub(rb"^[\x00-\x20]*\n", b"", head + chunk)  # blank lines before the header
                 line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
                 out.append(line)
             yield pd.DataFrame({"path": b["path"], "header_line": out})
@@ -115,7 +114,7 @@ def list_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str = "auto") -> DataFrame:
-    """(path, header_line) for every CSV file.
+    """(path, header_line) for every CSV file; the header is the first line that is not blank.
 
     method='peek' reads only the first line of each file in parallel tasks,
     so its cost grows with the number of files, not their size; it needs a
@@ -145,7 +144,7 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
         )
         # Rows of one split keep file order, so the header is the smallest
         # position among the rows of the split that starts the file.
-        return lines.where("start = 0").groupBy("path").agg(F.min_by("value", "pos").alias("header_line"))
+        return lines.where((F.col("start") == 0) & F.col("value").rlike(r"[^\x00-\x20]")).groupBy("path").agg(F.min_by("value", "pos").alias("header_line"))
     raise ValueError(f"unknown header method {method!r}")
 
 
@@ -222,8 +221,8 @@ def read_raw_csv(
     # ever builds a list of all files.
     groups: dict[str, list[str]] = {}
     for r in hdr.select("header_line", "path").collect():
-        # An empty file has no header and holds no lines to read.
-        if r["header_line"]:
+        # A file without any text has no header and holds no lines to read.
+        if r["header_line"].strip():
             groups.setdefault(r["header_line"], []).append(r["path"])
     if not groups:
         fields = [StructField(c, StringType()) for c in [*S.RECORD_FIELDS, CORRUPT, EXTRA, S.SOURCE_PATH]]

@@ -17,6 +17,7 @@ from tests.conftest import assert_same_bag, duck, normalized
 REPORTS = {
     "monthly_sales_trend": (trends.monthly_sales_trend, Q.MONTHLY_SALES_TREND_SQL),
     "customer_cohort_retention": (trends.customer_cohort_retention, Q.CUSTOMER_COHORT_RETENTION_SQL),
+    "product_recommendations": (trends.product_recommendations, Q.PRODUCT_RECOMMENDATIONS_SQL),
     "revenue_restatements": (trends.revenue_restatements, Q.REVENUE_RESTATEMENTS_SQL),
     "gold_version_history": (versions.gold_version_history, Q.GOLD_VERSION_HISTORY_SQL),
     "environment_rollback": (versions.environment_rollback, Q.ENVIRONMENT_ROLLBACK_SQL),

@@ -20,6 +20,8 @@ def landing(tmp_path):
     golden.write_csv(folder, "s[1].csv", lines=[LINE, "", "  ", LINE])
     golden.write_csv(folder, "SALES.CSV", lines=[LINE])
     golden.write_csv(folder, "two.csv", lines=[LINE + ",x"], header=golden.HEADER + ",Region")
+    golden.write_csv(folder, "late start.csv", lines=[LINE, LINE], header="\n" + golden.HEADER)
+    golden.write_csv(folder, "blank.csv", lines=[" "], header="")
     os.utime(os.path.join(folder, "s1.csv"), (0, 0))
     return folder
 
@@ -29,7 +31,7 @@ def per_file(bronze) -> dict[str, tuple[int, int]]:
     return {name: (sum(f == name and ok for f, ok in rows), sum(f == name and not ok for f, ok in rows)) for name, _ in rows}
 
 
-EXPECTED = {"s1.csv": (1, 0), "s[1].csv": (2, 2), "SALES.CSV": (1, 0), "two.csv": (1, 0)}
+EXPECTED = {"s1.csv": (1, 0), "s[1].csv": (2, 2), "SALES.CSV": (1, 0), "two.csv": (1, 0), "late start.csv": (2, 1)}
 
 
 @pytest.mark.parametrize("method", ["peek", "scan"])
