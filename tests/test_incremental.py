@@ -66,7 +66,7 @@ def test_backfill_range_leaves_other_dates(spark, small_dir):
 
 
 def test_latest_merge_is_order_independent(spark, small_dir):
-    delivered = batch._silver_delivered(spark, small_dir)
+    delivered = batch.silver_delivered(spark, small_dir)
     files = sorted(r[0] for r in delivered.select("source_file").distinct().collect())
     one_shot = audit.latest_by_order(delivered)
     stored = audit.latest_by_order(delivered.where(F.col("source_file") == files[-1]))
@@ -82,7 +82,7 @@ def test_latest_merge_is_order_independent(spark, small_dir):
 def test_latest_table_merged_per_delivery(spark, small_dir, tmp_path):
     ns = Namespace("inc", "l" + uuid.uuid4().hex[:8])
     ns.create(spark, str(tmp_path / "wh"))
-    delivered = batch._silver_delivered(spark, small_dir)
+    delivered = batch.silver_delivered(spark, small_dir)
     files = sorted(r[0] for r in delivered.select("source_file").distinct().collect())
     for name in reversed(files):
         I.merge_latest_delivery(spark, ns, delivered.where(F.col("source_file") == name), name)
