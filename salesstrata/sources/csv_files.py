@@ -197,7 +197,8 @@ def _read_group(spark: SparkSession, header_line: str, files: list[str]) -> Data
         file_path().alias(S.SOURCE_PATH),
     )
     # The CSV reader passes over blank lines; they are lines that are no records like any other.
-    blank = spark.read.text(paths).where(F.col("value").rlike(r"^[\x00-\x20]*$"))
+    # They sort before the first visible character, which spares all other lines the pattern.
+    blank = spark.read.text(paths).where((F.col("value") < "!") & F.col("value").rlike(r"^[\x00-\x20]*$"))
     return records.unionByName(blank.select(F.col("value").alias(CORRUPT), file_path().alias(S.SOURCE_PATH)), allowMissingColumns=True)
 
 
