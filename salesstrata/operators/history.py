@@ -1,12 +1,15 @@
 """Every state an order has had, from the records that were delivered for it.
 
 An order's records are cut into chunks: its lines in one stretch of one file. Within a chunk, equal
-neighbours become one run. Chunks are then put in order by a summary of a row each, so an
-order with very many records is spread over tasks as well.
+neighbours become one run, which is what is kept. All runs of an order, in order of delivery, give its states.
+Both steps take `by`: columns that follow from the order id and by which rows are dealt already, so that
+whole records are not shuffled again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ STATE = [c for c in S.SILVER_COLUMNS if c not in ("order_id", S.SOURCE_PATH, S.I
 CHUNK = ["order_id", "_delivered_at", "source_file", "stretch"]
 
 
-def state_runs(silver_delivered: DataFrame, stretch_lines: int = 100_000) -> DataFrame:
+def state_runs(silver_delivered: DataFrame, stretch_lines: int = 100_000, by: Sequence[str] = ()) -> DataFrame:
     """Runs of equal neighbouring records of one order in one chunk: the chunk, run (from 0), state and records.
 
     `silver_delivered`: silver rows with `_delivered_at`, `source_file` and `line_no`. Rows without an order id
@@ -24,43 +27,31 @@ def state_runs(silver_delivered: DataFrame, stretch_lines: int = 100_000) -> Dat
     """
     stretch = F.floor(F.col("line_no") / stretch_lines).cast("long")
     rows = silver_delivered.where("order_id IS NOT NULL").select("*", stretch.alias("stretch"), F.struct(*STATE).alias("state"))
-    lines = Window.partitionBy(*CHUNK).orderBy("line_no")
+    chunk = [*by, *CHUNK]
+    lines = Window.partitionBy(*chunk).orderBy("line_no")
     rows = rows.withColumns({"before": F.lag("state").over(lines), "place": F.row_number().over(lines)})
     changed = (F.col("place") > 1) & ~F.col("state").eqNullSafe(F.col("before"))
-    rows = rows.select(*CHUNK, "state", F.sum(changed.cast("int")).over(lines.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
-    return rows.groupBy(*CHUNK, "run").agg(F.first("state").alias("state"), F.count("*").alias("records"))
+    rows = rows.select(*chunk, "state", F.sum(changed.cast("int")).over(lines.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+    return rows.groupBy(*chunk, "run").agg(F.first("state").alias("state"), F.count("*").alias("records"))
 
 
-def order_states(runs: DataFrame) -> DataFrame:
+def order_states(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per state of each order, numbered from 1, with the time it was valid.
 
     `runs`: all runs of the orders concerned, as `state_runs` gives them. A state ends when the next one is
     delivered; the last one is current. Both times are equal where one file holds both states.
     """
-    chunks = runs.groupBy(*CHUNK).agg(
-        F.min_by("state", "run").alias("first"), F.max_by("state", "run").alias("last"), F.count("*").alias("runs")
-    )
-    order = Window.partitionBy("order_id").orderBy(*CHUNK[1:])
-    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
-    # A chunk that begins as the one before it ended goes on with the same state.
-    same = (F.row_number().over(order) > 1) & F.col("first").eqNullSafe(F.lag("last").over(order))
-    chunks = chunks.withColumn("same", same.cast("int")).withColumn("new", F.col("runs") - F.col("same"))
-    chunks = chunks.select(
-        *(F.col(c).alias(f"chunk_{c}") for c in CHUNK), "runs", "same",
-        F.coalesce(F.sum("new").over(earlier), F.lit(0)).alias("versions_before"),
-        F.coalesce(F.sum("new").over(later), F.lit(0)).alias("versions_after"),
-        F.min(F.when(F.col("new") > 0, F.col("_delivered_at"))).over(later).alias("next_change"),
-    )
-    pieces = runs.join(chunks, [F.col(c).eqNullSafe(F.col(f"chunk_{c}")) for c in CHUNK])
-    ends_chunk = F.col("run") == F.col("runs") - 1
-    pieces = pieces.select(
-        "order_id", "state", "records", "_delivered_at",
-        (F.col("versions_before") + F.col("run") + 1 - F.col("same")).cast("int").alias("version"),
-        F.when(ends_chunk, F.col("next_change")).otherwise(F.col("_delivered_at")).alias("valid_to"),
-        (ends_chunk & (F.col("versions_after") == 0)).alias("is_current"),
+    order = [*by, "order_id"]
+    delivered = Window.partitionBy(*order).orderBy(*CHUNK[1:], "run")
+    # A run that begins as the one before it ended goes on with the same state.
+    rows = runs.withColumns({"before": F.lag("state").over(delivered), "place": F.row_number().over(delivered)})
+    new = (F.col("place") == 1) | ~F.col("state").eqNullSafe(F.col("before"))
+    version = F.sum(new.cast("int")).over(delivered.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    states = rows.withColumn("version", version).groupBy(*order, "version").agg(
+        F.first("state").alias("state"), F.min("_delivered_at").alias("valid_from"), F.sum("records").alias("record_count")
     )
-    states = pieces.groupBy("order_id", "version").agg(
-        F.first("state").alias("state"), F.min("_delivered_at").alias("valid_from"), F.max("valid_to").alias("valid_to"),
-        F.bool_and("is_current").alias("is_current"), F.sum("records").alias("record_count"),
+    versions = Window.partitionBy(*order).orderBy("version")
+    return states.select(
+        *order, "version", "state.*", "valid_from", F.lead("valid_from").over(versions).alias("valid_to"),
+        F.lead("version").over(versions).isNull().alias("is_current"), "record_count",
     )
-    return states.select("order_id", "version", "state.*", "valid_from", "valid_to", "is_current", "record_count")

@@ -103,7 +103,12 @@ def merge_order_history(spark: SparkSession, ns: Namespace, delivered_silver: Da
     buckets that hold orders of the delivery are written; after a failure, run the same delivery again.
     """
     runs, history = (BucketedTable(spark, ns, name, "order_id", buckets) for name in (RUNS_TABLE, HISTORY_TABLE))
-    incoming = state_runs(delivered_silver)
-    touched = runs.touched_by(delivered_silver.where("order_id IS NOT NULL"))
-    runs.replace(runs.read(touched, like=incoming).unionByName(incoming).distinct(), touched)
-    return history.replace(order_states(runs.read(touched, like=incoming)), touched)
+    delivered = delivered_silver.where("order_id IS NOT NULL")
+    touched = runs.touched_by(delivered)
+    incoming = state_runs(runs.placed(delivered), by=["bucket"])
+    if runs.builds:
+        stored = runs.read(touched, like=incoming)
+        runs.replace(runs.placed(stored.unionByName(incoming)).distinct(), touched)
+    else:
+        runs.replace(incoming, touched)
+    return history.replace(order_states(runs.placed(runs.read(touched, like=incoming)), by=["bucket"]), touched)

@@ -35,6 +35,13 @@ class BucketedTable:
     def _bucket(self):
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their `bucket`, each bucket in one task.
+
+        What is then grouped by `bucket` and the key is not shuffled again, and neither is it when written.
+        """
+        return rows.withColumn("bucket", self._bucket()).repartition("bucket")
+
     def touched_by(self, rows: DataFrame) -> list[int]:
         """Buckets of `rows`."""
         return sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
@@ -49,14 +56,17 @@ class BucketedTable:
         return self.spark.table(self.data).where(current).select(*like.columns) if self.builds else like.limit(0)
 
     def replace(self, rows: DataFrame, buckets: Sequence[int]) -> DataFrame:
-        """Make `rows` the whole content of `buckets`, leaving the others' files alone; returns the table."""
+        """Make `rows` the whole content of `buckets`, leaving the others' files alone; returns the table.
+
+        Rows that have a `bucket` are written from the tasks that hold them, as `placed` dealt them.
+        """
         build = uuid.uuid4().hex
-        placed = rows.withColumns({"build": F.lit(build), "bucket": self._bucket()})
-        placed.repartition("bucket").write.format("parquet").mode("append").partitionBy("build", "bucket").saveAsTable(self.data)
+        placed = rows if "bucket" in rows.columns else self.placed(rows)
+        placed.withColumn("build", F.lit(build)).write.format("parquet").mode("append").partitionBy("build", "bucket").saveAsTable(self.data)
         builds = {old: sorted(set(own) - set(buckets)) for old, own in self.builds.items()}
         builds = {old: own for old, own in builds.items() if own} | {build: list(buckets)}
         current = " OR ".join(f"(build = '{b}' AND bucket IN ({', '.join(map(str, own))}))" for b, own in builds.items() if own)
-        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        columns = ", ".join(f"`{c}`" for c in rows.columns if c != "bucket")
         properties = json.dumps({"buckets": self.buckets, "builds": builds})
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.view} TBLPROPERTIES ('{BUILDS_PROP}' = '{properties}') "

@@ -101,3 +101,18 @@ def test_withdrawn_files_stay_away(spark, tmp_path):
     pipeline.refresh_environment(spark, landing, ns, pipeline.Comments())
     assert read_table(spark, ns, S.BRONZE_TABLE).count() == len(golden.LINES)
     assert normalized(read_table(spark, ns, S.GOLD_TABLE).collect()) == gold
+
+
+def shuffles(df):
+    """Exchanges in the plan of `df`."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_order_states_shuffle_records_once(spark, small_dir):
+    table = BucketedTable(spark, corrections.new_namespace(spark, "orders"), "t", "order_id")
+    rows = silver_delivered(spark, small_dir).where("order_id IS NOT NULL")
+    dealt = table.placed(rows)
+    once = shuffles(dealt)
+    states = order_states(state_runs(dealt, by=["bucket"]), by=["bucket"])
+    assert shuffles(states) == once
+    assert normalized(states.drop("bucket").collect()) == normalized(order_states(state_runs(rows)).collect())
