@@ -20,16 +20,16 @@ from salesstrata.operators.incremental import upsert_groups
 from salesstrata.operators.layers import by_status, gold_measures, silver
 from salesstrata.sources.records import records_as_bronze
 from salesstrata.streaming.batches import read_latest, write_batch
-from salesstrata.streaming.ingest import MAX_FILE_AGE
+from salesstrata.streaming.ingest import MAX_FILE_AGE, batch_limit
 
 
 def record_stream(
-    spark: SparkSession, records_dir: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE
+    spark: SparkSession, records_dir: str, files_per_batch: int | None = 1, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
     """Parsed record files (Parquet) as a stream, oldest file first; late old files are kept."""
     return (
         spark.readStream.schema(S.RECORDS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
         .parquet(records_dir)

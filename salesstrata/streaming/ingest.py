@@ -26,9 +26,18 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content
 # a seen-file log that grows with the number of files (metadata only).
 MAX_FILE_AGE = "40000d"
 
+# A micro-batch has a fixed cost of some seconds, whatever it reads. Bounded by size,
+# many small files share that cost, and a backlog of any length gives each task a fair share of work.
+BYTES_PER_BATCH = 4 * 2**30
+
+
+def batch_limit(files_per_batch: int | None, bytes_per_batch: int = BYTES_PER_BATCH) -> dict[str, str]:
+    """Options of a file stream that bound a micro-batch: by files where a number is given, by their size otherwise."""
+    return {"maxBytesPerTrigger": str(bytes_per_batch)} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+
 
 def landed_files(
-    spark: SparkSession, landing: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE
+    spark: SparkSession, landing: str, files_per_batch: int | None = 1, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
     """Streaming listing of CSV files in a landing folder, oldest first."""
     return (
@@ -36,7 +45,7 @@ def landed_files(
         .schema(LISTING_SCHEMA)
         .option("pathGlobFilter", CSV_NAMES)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
         .load(literal_paths(landing)[0])
@@ -45,7 +54,7 @@ def landed_files(
 
 
 def batch_files(batch: DataFrame) -> list[str]:
-    """Paths of one micro-batch (bounded by files_per_batch)."""
+    """Paths of one micro-batch (bounded as `batch_limit` says)."""
     return sorted(r["path"] for r in batch.collect())
 
 
@@ -63,7 +72,7 @@ def bronze_stream(
     landing: str,
     bronze_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the ingest; bronze is the union of `bronze_root`'s batch folders.

@@ -40,7 +40,7 @@ def layered_refresh_stream(
     landing: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the three-layer stream; read results with `read_layers`."""

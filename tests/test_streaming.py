@@ -103,3 +103,14 @@ def test_late_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     _land(watched, DELIVERIES[1:2], t0=1_700_000_000 - 30 * 86_400)
     _run(ingest.bronze_stream(spark, watched, out, cp))
     assert ingest.read_bronze(spark, out).count() == 3 + 4
+
+
+def _batches(root):
+    return len(os.listdir(root))
+
+
+def test_small_files_share_a_refresh(spark, tmp_path):
+    watched, out = str(tmp_path / "w"), str(tmp_path / "layers")
+    _land(watched, DELIVERIES)
+    _run(refresh.layered_refresh_stream(spark, watched, out, str(tmp_path / "cp"), files_per_batch=None))
+    assert _batches(out + "/gold") == 1 and refresh.read_layers(spark, out)["silver"].count() == 11
