@@ -114,3 +114,11 @@ def test_small_files_share_a_refresh(spark, tmp_path):
     _land(watched, DELIVERIES)
     _run(refresh.layered_refresh_stream(spark, watched, out, str(tmp_path / "cp"), files_per_batch=None))
     assert _batches(out + "/gold") == 1 and refresh.read_layers(spark, out)["silver"].count() == 11
+
+
+def test_small_record_files_share_a_gold_update(spark, small_dir, tmp_path):
+    records, src, out = read_table(spark, small_dir, "sales_transactions"), str(tmp_path / "records"), str(tmp_path / "gold")
+    records.repartition(5).write.parquet(src)
+    _run(G.gold_summary_stream(spark, G.record_stream(spark, src, files_per_batch=None), out, str(tmp_path / "cp")))
+    assert _batches(out) == 1
+    assert normalized(G.read_gold(spark, out).collect()) == normalized(gold(silver(records_as_bronze(records))).collect())
