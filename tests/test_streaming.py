@@ -122,3 +122,10 @@ def test_small_record_files_share_a_gold_update(spark, small_dir, tmp_path):
     _run(G.gold_summary_stream(spark, G.record_stream(spark, src, files_per_batch=None), out, str(tmp_path / "cp")))
     assert _batches(out) == 1
     assert normalized(G.read_gold(spark, out).collect()) == normalized(gold(silver(records_as_bronze(records))).collect())
+
+
+def test_small_files_share_a_bronze_batch(spark, tmp_path):
+    watched, out = str(tmp_path / "w"), str(tmp_path / "bronze")
+    _land(watched, DELIVERIES)
+    _run(ingest.bronze_stream(spark, watched, out, str(tmp_path / "cp"), files_per_batch=None))
+    assert _batches(out) == 1 and ingest.read_bronze(spark, out).count() == 11
