@@ -240,20 +240,21 @@ def status_transitions(records_delivered: DataFrame) -> DataFrame:
 LATEST_ORDER = ["_delivered_at", "source_file", "line_no"]
 
 
-def latest_by_order(silver_delivered: DataFrame) -> DataFrame:
+def latest_by_order(silver_delivered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep, per non-NULL order_id, the silver row of its latest delivery.
 
     Latest = greatest (delivered_at, source_file, line_no). `max_by` is an
     ordinary aggregate with a partial step, so an order id re-sent many
     times is reduced map-side; the whole row comes from one record.
-    The ordering columns are kept so that later merges stay exact.
+    The ordering columns are kept so that later merges stay exact. `by` names
+    columns that follow from the order id and by which rows are dealt already.
     """
-    keep = [c for c in silver_delivered.columns if c != "order_id"]
+    keep = [c for c in silver_delivered.columns if c not in ("order_id", *by)]
     return (
         silver_delivered.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        .groupBy(*by, "order_id")
         .agg(F.max_by(F.struct(*keep), F.struct(*LATEST_ORDER)).alias("r"))
-        .select("order_id", "r.*")
+        .select(*by, "order_id", "r.*")
     )
 
 

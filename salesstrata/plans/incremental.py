@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
-from salesstrata.operators.audit import merge_latest
+from salesstrata.operators.audit import latest_by_order
 from salesstrata.operators.history import order_states, state_runs
 from salesstrata.operators.incremental import backfill_range, refresh_touched_groups
 from salesstrata.operators.layers import silver
@@ -92,7 +92,8 @@ def merge_latest_delivery(
     incoming = delivered_silver.where(F.col("order_id").isNotNull())
     latest = BucketedTable(spark, ns, LATEST_TABLE, "order_id", buckets)
     touched = latest.touched_by(incoming)
-    return latest.replace(merge_latest(latest.read(touched, like=incoming), incoming), touched)
+    rows = latest.placed(latest.read(touched, like=incoming).unionByName(incoming))
+    return latest.replace(latest_by_order(rows, by=["bucket"]), touched)
 
 
 def merge_order_history(spark: SparkSession, ns: Namespace, delivered_silver: DataFrame, buckets: int = 64) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
+from salesstrata.operators.audit import latest_by_order
 from salesstrata.operators.history import order_states, state_runs
 from salesstrata.operators.repair import changed, repaired_silver
 from salesstrata.plans import batch_sql, corrections, history_sql, pipeline
@@ -116,3 +117,12 @@ def test_order_states_shuffle_records_once(spark, small_dir):
     states = order_states(state_runs(dealt, by=["bucket"]), by=["bucket"])
     assert shuffles(states) == once
     assert normalized(states.drop("bucket").collect()) == normalized(order_states(state_runs(rows)).collect())
+
+
+def test_latest_orders_shuffle_records_once(spark, small_dir):
+    table = BucketedTable(spark, corrections.new_namespace(spark, "orders"), "t", "order_id")
+    rows = silver_delivered(spark, small_dir).drop(S.INGESTED_AT)
+    dealt = table.placed(rows)
+    latest = latest_by_order(dealt, by=["bucket"])
+    assert shuffles(latest) == shuffles(dealt)
+    assert normalized(latest.drop("bucket").collect()) == normalized(latest_by_order(rows).collect())
