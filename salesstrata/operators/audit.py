@@ -203,14 +203,20 @@ def duplicate_order_ids(records: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(records: DataFrame) -> DataFrame:
-    """Groups of two or more records equal in all eleven fields (NULL equals NULL)."""
+    """Groups of two or more records equal in all eleven fields (NULL equals NULL).
+
+    Equal records have equal hashes. Dealt by hash, they are counted with their files where they are,
+    so that the texts are shuffled only once.
+    """
+    dealt = records.select(*S.RECORD_FIELDS, "source_file", F.xxhash64(*S.RECORD_FIELDS).alias("hash")).repartition("hash")
     return (
-        records.groupBy(*S.RECORD_FIELDS)
+        dealt.groupBy("hash", *S.RECORD_FIELDS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("source_file").alias("file_count"),
         )
         .where(F.col("copies") >= 2)
+        .drop("hash")
     )
 
 

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesstrata import schema as S
-from salesstrata.operators.audit import latest_by_order
+from salesstrata.operators.audit import exact_duplicate_records, latest_by_order
 from salesstrata.operators.history import order_states, state_runs
 from salesstrata.operators.repair import changed, repaired_silver
 from salesstrata.plans import batch_sql, corrections, history_sql, pipeline
 from salesstrata.plans.batch import silver_delivered
 from salesstrata.plans.incremental import merge_order_history
 from salesstrata.sources.buckets import BucketedTable
+from salesstrata.sources.records import read_table as read_records
 from salesstrata.sources.records import records_as_bronze
 from salesstrata.sources.tables import Namespace, read_table
 from tests import golden
@@ -126,3 +127,8 @@ def test_latest_orders_shuffle_records_once(spark, small_dir):
     latest = latest_by_order(dealt, by=["bucket"])
     assert shuffles(latest) == shuffles(dealt)
     assert normalized(latest.drop("bucket").collect()) == normalized(latest_by_order(rows).collect())
+
+
+def test_duplicate_records_shuffle_texts_once(spark, small_dir):
+    records = read_records(spark, small_dir, "sales_transactions")
+    assert shuffles(exact_duplicate_records(records)) == shuffles(records.repartition("order_id"))
