@@ -4,6 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Spark's setting for the most tasks that one listing of named files may have.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def shorten_listings(spark: SparkSession) -> None:
+    """From now on the session looks up named files many to a task.
+
+    Spark gives each named file a task of its own, up to 10,000, and starting a task takes far
+    longer than looking up a file. The setting stays, as a stream reads it anew for every micro-batch;
+    a lower one is kept.
+    """
+    most = 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(LISTING_TASKS)) > most:
+        spark.conf.set(LISTING_TASKS, str(most))
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by spark.checkpoint.dir (or the context's checkpoint dir).

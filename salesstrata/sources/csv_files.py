@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesstrata import schema as S
+from salesstrata.session import shorten_listings
 from salesstrata.sources.records import load_time
 
 # Null marker that never occurs in delivered text. With it an empty unquoted
@@ -228,6 +229,7 @@ def read_raw_csv(
     if not groups:
         fields = [StructField(c, StringType()) for c in [*S.RECORD_FIELDS, CORRUPT, EXTRA, S.SOURCE_PATH]]
         return spark.createDataFrame([], StructType(fields))
+    shorten_listings(spark)
     parts = [_read_group(spark, h, sorted(files)) for h, files in sorted(groups.items())]
     out = parts[0]
     for p in parts[1:]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesstrata import schema as S
+from salesstrata.session import shorten_listings
 from salesstrata.sources.csv_files import CSV_NAMES, bronze_from_csv, literal_paths
 from salesstrata.sources.records import load_time
 from salesstrata.streaming.batches import read_appended, write_batch
@@ -59,11 +60,12 @@ def batch_files(batch: DataFrame) -> list[str]:
 
 
 def start(
-    stream: DataFrame, process, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    stream: DataFrame, process, checkpoint: str, trigger: dict | None = None, name: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
+    shorten_listings(stream.sparkSession)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -129,3 +129,13 @@ def test_small_files_share_a_bronze_batch(spark, tmp_path):
     _land(watched, DELIVERIES)
     _run(ingest.bronze_stream(spark, watched, out, str(tmp_path / "cp"), files_per_batch=None))
     assert _batches(out) == 1 and ingest.read_bronze(spark, out).count() == 11
+
+
+LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def test_csv_files_are_looked_up_many_to_a_task(spark, tmp_path):
+    _land(str(tmp_path / "w"), DELIVERIES)
+    spark.conf.set(LOOKUP_TASKS, "10000")  # Spark's own value: a task for each file
+    C.read_raw_csv(spark, str(tmp_path / "w"))
+    assert int(spark.conf.get(LOOKUP_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
