@@ -20,7 +20,7 @@ from salesstrata.operators.incremental import upsert_groups
 from salesstrata.operators.layers import by_status, gold_measures, silver
 from salesstrata.sources.records import records_as_bronze
 from salesstrata.streaming.batches import read_latest, write_batch
-from salesstrata.streaming.ingest import MAX_FILE_AGE, batch_limit
+from salesstrata.streaming.ingest import MAX_FILE_AGE, batch_limit, start
 
 
 def record_stream(
@@ -57,13 +57,7 @@ def gold_summary_stream(
         finally:
             updates.unpersist()
 
-    return (
-        running.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return start(running, upsert, checkpoint, trigger, mode="update")
 
 
 def read_gold(spark: SparkSession, gold_root: str) -> DataFrame:

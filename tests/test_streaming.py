@@ -139,3 +139,11 @@ def test_csv_files_are_looked_up_many_to_a_task(spark, tmp_path):
     spark.conf.set(LOOKUP_TASKS, "10000")  # Spark's own value: a task for each file
     C.read_raw_csv(spark, str(tmp_path / "w"))
     assert int(spark.conf.get(LOOKUP_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_record_files_are_looked_up_many_to_a_task(spark, small_dir, tmp_path):
+    records = str(tmp_path / "records")
+    read_table(spark, small_dir, "sales_transactions").limit(5).write.parquet(records)
+    spark.conf.set(LOOKUP_TASKS, "10000")  # Spark's own value: a task for each file
+    _run(G.gold_summary_stream(spark, G.record_stream(spark, records), str(tmp_path / "gold"), str(tmp_path / "cp")))
+    assert int(spark.conf.get(LOOKUP_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
