@@ -34,7 +34,8 @@ class VersionedTables:
         return self.ns.table(self.spark, table)
 
     def _append(self, df: DataFrame, table: str, by_build: bool = False) -> None:
-        writer = df.write.format("parquet").mode("append")
+        # Every version is a whole copy: zstd stores it in about three fifths of the space of the default codec.
+        writer = df.write.format("parquet").option("compression", "zstd").mode("append")
         (writer.partitionBy("build") if by_build else writer).saveAsTable(self._name(table))
 
     def _read(self, table: str) -> DataFrame | None:

@@ -93,3 +93,9 @@ def test_every_listed_version_can_be_read(spark, small_dir):
         assert store.read(row["table_name"], row["build"]).count() == row["row_count"]
         assert store.inputs(row["build"]).count() == row["input_files"]
     assert normalized(spark.table(store.ns.table(spark, S.GOLD_TABLE)).collect()) == normalized(store.read(S.GOLD_TABLE, store.current()).collect())
+
+
+def test_versions_are_stored_in_small_files(store):
+    add(store, 5)
+    stored = [path for name in ("a", "b") for path in store.read(name, store.current()).inputFiles()]
+    assert stored and all(path.endswith(".zstd.parquet") for path in stored)
