@@ -133,14 +133,14 @@ def shared_buyers(silver_df: DataFrame, k: int = 10) -> DataFrame:
     """
     sales = by_status(silver_df).where((F.col("customer_id") != WALK_IN) & F.col("product_name").isNotNull())
     bought = sales.select("customer_id", "product_name").distinct()
-    others = bought.withColumnRenamed("product_name", "other_product")
-    pairs = bought.join(others, "customer_id").where("product_name < other_product")
-    pairs = pairs.groupBy("product_name", "other_product").agg(F.count("*").alias("shared_buyers"))
-    pairs = pairs.unionByName(pairs.select(F.col("other_product").alias("product_name"), F.col("product_name").alias("other_product"), "shared_buyers"))
-    buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
-    other_buyers = buyers.select(F.col("product_name").alias("other_product"), F.col("buyers").alias("other_buyers"))
-    either = F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")
-    pairs = pairs.join(buyers, "product_name").join(other_buyers, "other_product").withColumn("similarity", F.col("shared_buyers") / either)
+    # There are far more pairs than purchases: each purchase brings its product's buyers along, so no pair is joined to them.
+    bought = bought.join(bought.groupBy("product_name").agg(F.count("*").alias("buyers")), "product_name")
+    others = bought.select("customer_id", F.col("product_name").alias("other_product"), F.col("buyers").alias("other_buyers"))
+    pairs = bought.join(others, "customer_id").where("product_name < other_product").groupBy("product_name", "other_product")
+    pairs = pairs.agg(F.count("*").alias("shared_buyers"), F.max(F.col("buyers") + F.col("other_buyers")).alias("both"))
+    similarity = F.col("shared_buyers") / (F.col("both") - F.col("shared_buyers"))
+    pairs = pairs.select("product_name", "other_product", "shared_buyers", similarity.alias("similarity"))
+    pairs = pairs.unionByName(pairs.select(F.col("other_product").alias("product_name"), F.col("product_name").alias("other_product"), "shared_buyers", "similarity"))
     best = Window.partitionBy("product_name").orderBy(F.desc("similarity"), "other_product")
     ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("product_name", "rank", "other_product", "shared_buyers", "similarity")

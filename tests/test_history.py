@@ -99,3 +99,9 @@ def test_versions_are_stored_in_small_files(store):
     add(store, 5)
     stored = [path for name in ("a", "b") for path in store.read(name, store.current()).inputFiles()]
     assert stored and all(path.endswith(".zstd.parquet") for path in stored)
+
+
+def test_product_pairs_are_counted_after_the_last_join(spark, small_dir):
+    plan = trends.product_recommendations(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counted = next(i for i, line in enumerate(plan) if "Aggregate [product_name" in line and "other_product" in line)
+    assert not any("Join " in line for line in plan[:counted]) and any("Join " in line for line in plan[counted:])
