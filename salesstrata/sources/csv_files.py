@@ -40,10 +40,12 @@ def file_path(c: str = "_metadata.file_path"):
 
     Spark gives the path percent-encoded (a space as %20); lineage should
     end in the file's real name. URI encoding never writes a space as '+',
-    so a literal '+' is protected before decoding.
+    so a literal '+' is protected before decoding. Every row has its path,
+    so only paths with an encoded character are decoded.
     """
     raw = F.col(c)
-    return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    decoded = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    return F.when(raw.contains("%"), decoded).otherwise(raw)
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -189,8 +191,9 @@ def _read_group(spark: SparkSession, header_line: str, files: list[str]) -> Data
     # Spark refuses a CSV scan whose only referenced column is the corrupt
     # record. Tying the corrupt text to the first header column (an empty
     # substring of it) keeps that column in every scan without changing the text.
+    # Lines that did parse, nearly all, are spared that work.
     first = F.col("c0")
-    corrupt = F.concat(F.col(CORRUPT), F.coalesce(F.substring(first, 1, 0), F.lit("")))
+    corrupt = F.when(F.col(CORRUPT).isNotNull(), F.concat(F.col(CORRUPT), F.coalesce(F.substring(first, 1, 0), F.lit(""))))
     records = df.select(
         *[(F.col(column[c]) if c in names else F.lit(None).cast("string")).alias(c) for c in S.RECORD_FIELDS],
         corrupt.alias(CORRUPT),

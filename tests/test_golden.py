@@ -244,3 +244,11 @@ def test_quoted_header_names_bind(spark, tmp_path):
     rows = C.bronze_from_csv(spark, folder).collect()
     assert sorted(r["order_id"] for r in rows) == [f"A{i}" for i in range(1, 10)]
     assert C.header_names('"a", b ,"c,d"') == ["a", "b", "c,d"]
+
+
+def test_only_encoded_paths_are_decoded(spark):
+    paths = {"file:/in/a.csv": "file:/in/a.csv", "file:/in/a+b.csv": "file:/in/a+b.csv", "file:/in/a%20b+c.csv": "file:/in/a b+c.csv", "file:/in/100%": "file:/in/100%"}
+    rows = spark.createDataFrame([(p,) for p in paths], "raw string").select("raw", C.file_path("raw").alias("path"))
+    assert {r["raw"]: r["path"] for r in rows.collect()} == paths
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "CASE WHEN contains(raw" in plan.replace("Contains", "contains")
