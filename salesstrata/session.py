@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Spark's setting for the most tasks that one listing of named files may have.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -20,6 +20,19 @@ def shorten_listings(spark: SparkSession) -> None:
         spark.conf.set(LISTING_TASKS, str(most))
 
 
+#: Bytes of small files that one task reads.
+TASK_BYTES = 32 << 20
+
+
+def merge_small_tasks(df: DataFrame, size: int) -> DataFrame:
+    """`df`, which scans `size` bytes of files, with small files read many to a task.
+
+    Spark counts 4 MB for opening a file, so a task gets few small ones, and each task that writes
+    leaves a small file in turn. Large files keep their splits; every core has several tasks.
+    """
+    return df.coalesce(max(4 * df.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by spark.checkpoint.dir (or the context's checkpoint dir).
 

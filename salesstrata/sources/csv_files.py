@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesstrata import schema as S
-from salesstrata.session import shorten_listings
+from salesstrata.session import merge_small_tasks, shorten_listings
 from salesstrata.sources.records import load_time
 
 # Null marker that never occurs in delivered text. With it an empty unquoted
@@ -100,24 +100,25 @@ def _first_line_reader():
                         head = re.sub(rb"^[\x00-\x20]*\n", b"", head + chunk)  # blank lines before the header
                 line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")
                 out.append(line)
-            yield pd.DataFrame({"path": b["path"], "header_line": out})
+            yield pd.DataFrame({"path": b["path"], "header_line": out, "length": b["length"]})
 
     return _first_lines
 
 
 def list_csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per CSV file under the given folders or files (listing only, no content read)."""
-    return (
+    listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", CSV_NAMES)
         .option("recursiveFileLookup", "true")
         .load(literal_paths(paths))
         .select("path", "modificationTime", "length")
     )
+    return merge_small_tasks(listing, 0)
 
 
 def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str = "auto") -> DataFrame:
-    """(path, header_line) for every CSV file; the header is the first line that is not blank.
+    """(path, header_line, length) for every CSV file; the header is the first line that is not blank.
 
     method='peek' reads only the first line of each file in parallel tasks,
     so its cost grows with the number of files, not their size; it needs a
@@ -129,10 +130,8 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
         schemes = {p.split(":", 1)[0] if ":" in p.split("/", 1)[0] else "file" for p in _as_list(paths)}
         method = "peek" if schemes <= PEEKED else "scan"
     if method == "peek":
-        listing = list_csv_files(spark, paths).select("path")
-        return listing.mapInPandas(
-            _first_line_reader(), StructType([StructField("path", StringType()), StructField("header_line", StringType())])
-        )
+        listing = list_csv_files(spark, paths).select("path", "length")
+        return listing.mapInPandas(_first_line_reader(), "path string, header_line string, length long")
     if method == "scan":
         lines = (
             spark.read.option("recursiveFileLookup", "true")
@@ -141,13 +140,16 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], method: str =
             .select(
                 file_path().alias("path"),
                 F.col("_metadata.file_block_start").alias("start"),
+                F.col("_metadata.file_size").alias("length"),
                 F.monotonically_increasing_id().alias("pos"),
                 "value",
             )
         )
         # Rows of one split keep file order, so the header is the smallest
         # position among the rows of the split that starts the file.
-        return lines.where((F.col("start") == 0) & F.col("value").rlike(r"[^\x00-\x20]")).groupBy("path").agg(F.min_by("value", "pos").alias("header_line"))
+        return lines.where((F.col("start") == 0) & F.col("value").rlike(r"[^\x00-\x20]")).groupBy("path").agg(
+            F.min_by("value", "pos").alias("header_line"), F.max("length").alias("length")
+        )
     raise ValueError(f"unknown header method {method!r}")
 
 
@@ -218,17 +220,20 @@ def read_raw_csv(
     when its field count differs from the header's), `_extra_columns`
     (JSON of columns beyond the eleven, for files that have them) and
     `_source_file_path`. `headers` may supply (path, header_line) from a
-    delivery manifest to skip header discovery.
+    delivery manifest to skip header discovery; with each file's length too,
+    small files are read many to a task.
     """
     hdr = headers if headers is not None else file_headers(spark, paths, header_method)
     # The file list is what Spark's file index keeps on the driver for any
     # read; it arrives as plain rows, grouped by header here, so no task
     # ever builds a list of all files.
     groups: dict[str, list[str]] = {}
-    for r in hdr.select("header_line", "path").collect():
+    size = 0 if "length" in hdr.columns else None
+    for r in hdr.select("header_line", "path", *(["length"] if size == 0 else [])).collect():
         # A file without any text has no header and holds no lines to read.
         if r["header_line"].strip():
             groups.setdefault(r["header_line"], []).append(r["path"])
+            size = None if size is None else size + r["length"]
     if not groups:
         fields = [StructField(c, StringType()) for c in [*S.RECORD_FIELDS, CORRUPT, EXTRA, S.SOURCE_PATH]]
         return spark.createDataFrame([], StructType(fields))
@@ -237,7 +242,7 @@ def read_raw_csv(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out if size is None else merge_small_tasks(out, size)
 
 
 def raw_records(raw: DataFrame) -> DataFrame:

@@ -252,3 +252,19 @@ def test_only_encoded_paths_are_decoded(spark):
     assert {r["raw"]: r["path"] for r in rows.collect()} == paths
     plan = rows._jdf.queryExecution().analyzed().toString()
     assert "CASE WHEN contains(raw" in plan.replace("Contains", "contains")
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    folder = str(tmp_path / "l")
+    for i in range(most + 5):
+        golden.write_csv(folder, f"{i}.csv", lines=golden.LINES[:2])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # one small file to a task
+    try:
+        raw = C.read_raw_csv(spark, folder)
+        assert C.list_csv_files(spark, folder).rdd.getNumPartitions() <= most
+        assert raw.rdd.getNumPartitions() <= most
+        assert raw.count() == 2 * (most + 5)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
